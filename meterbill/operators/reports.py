@@ -55,7 +55,7 @@ def price_change_splits(counted: DataFrame) -> DataFrame:
     aggregate has to hold every price of a group in memory.
     """
     usage = P.with_period_columns(counted).where(F.col("price").isNotNull())
-    per_price = usage.groupBy(*MONTH, "client_id", "type_id", "price").agg()
+    per_price = usage.select(*MONTH, "client_id", "type_id", "price").distinct()
     return (
         per_price.groupBy(*MONTH, "client_id", "type_id")
         .agg(F.count(F.lit(1)).alias("prices"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))

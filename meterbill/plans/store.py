@@ -113,7 +113,8 @@ class BillStore:
         return {t: next_id(self.read(t)) for t in ("bill_total", "bill_subtotal", "bill_item")}
 
     # -- run states -------------------------------------------------------
-    def _runs(self) -> DataFrame:
+    def runs(self) -> DataFrame:
+        """Run states recorded in this store: run_id, state (staged, committed), periods."""
         try:
             return self.spark.read.schema(_RUNS_SCHEMA).json(f"{self.root}/_runs")
         except AnalysisException:
@@ -124,7 +125,7 @@ class BillStore:
         self.spark.createDataFrame(row, _RUNS_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_runs")
 
     def pending_runs(self) -> list[tuple[str, list[tuple[int, int]]]]:
-        runs = self._runs()
+        runs = self.runs()
         staged = runs.where(F.col("state") == "staged")
         done = runs.where(F.col("state") == "committed").select("run_id")
         rows = staged.join(done, "run_id", "left_anti").collect()
