@@ -212,7 +212,8 @@ def bill_publish_run(spark: SparkSession, tables: str, year: int = X.YEAR, month
     for t in ("bill_total", "bill_subtotal", "bill_item", "log_missing_prices"):
         c = store.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
-    committed = store.runs().where(F.col("state") == "committed").select("run_id").collect()
+    runs = store.runs()
+    committed = [] if runs is None else runs.where(F.col("state") == "committed").select("run_id").collect()
     return counts.withColumns(
         {"run_id": F.lit(committed[0].run_id if committed else None).cast("string"),
          "published": F.lit(bool(committed))}

@@ -17,9 +17,8 @@ from meterbill import schema as S
 from meterbill.functions import periods as P
 from meterbill.operators import current as CU
 from meterbill.plans.billing import Policy, bill_usage
-from meterbill.plans.runs import publish_run
+from meterbill.plans.runs import publish_run, stored_contents, verify
 from meterbill.plans.store import BillStore
-from meterbill.session import new_work_dir
 
 
 def rebill_month(spark: SparkSession, store: BillStore, raw: DataFrame, year: int, month: int,
@@ -65,32 +64,39 @@ def rebill_late(spark: SparkSession, store: BillStore, raw: DataFrame, watermark
 
 
 def committed_periods(store: BillStore) -> set[tuple[int, int]]:
-    rows = store.runs().where(F.col("state") == "committed").select("periods").collect()
+    runs = store.runs()
+    if runs is None:
+        return set()
+    rows = runs.where(F.col("state") == "committed").select("periods").collect()
     done: set[tuple[int, int]] = set()
     for r in rows:
         done.update(tuple(p) for p in json.loads(r.periods))
     return done
 
 
-def backfill(spark: SparkSession, store: BillStore, raw: DataFrame, policy: Policy = Policy.SKIP_CLIENT) -> list[str]:
-    """Bill every month holding counted usage, oldest first, each committed before the next starts.
+def backfill(spark: SparkSession, store: BillStore, raw: DataFrame, policy: Policy = Policy.SKIP_CLIENT) -> str | None:
+    """Bill every month holding counted usage, oldest first, each committed before the next.
 
-    Current usage is computed once and written by month to the checkpoint
-    folder; each month then reads only its own partition.  Months already
-    committed in the store are skipped, so a restart resumes at the first
-    month not fully written, and ids grow from month to month.
+    Months already committed in the store are skipped, so a restart resumes at
+    the first month not fully written.  The remaining months are billed in
+    one pass (one dedup of usage, one grouping) with ids dense and ordered by
+    month, staged once, then committed month by month in calendar order:
+    every id of a month is below every id of a later month.
     """
-    work = new_work_dir(spark, "backfill")
-    current = P.with_period_columns(CU.counted_usage(raw))
-    current.write.partitionBy(*S.USAGE_PERIOD).parquet(f"{work}/current_usage")
-    by_month = spark.read.parquet(f"{work}/current_usage")
-    months = sorted((r.vc_year, r.vc_month) for r in by_month.select("vc_year", "vc_month").distinct().collect())
     done = committed_periods(store)
-    runs = []
-    for year, month in months:
-        if (year, month) in done:
-            continue
-        usage = by_month.where((F.col("vc_year") == year) & (F.col("vc_month") == month))
-        run = bill_usage(usage, policy, materialize=True)
-        runs.append(publish_run(store, run, [(year, month)]))
-    return runs
+    current = P.with_period_columns(CU.counted_usage(raw)).checkpoint(eager=True)
+    months = sorted((r.vc_year, r.vc_month) for r in current.select("vc_year", "vc_month").distinct().collect())
+    todo = [m for m in months if m not in done]
+    if not todo:
+        return None
+    first = todo[0]
+    start_idx = first[0] * 12 + first[1]
+    usage = current.where(F.col("vc_year") * 12 + F.col("vc_month") >= F.lit(start_idx))
+    run = bill_usage(usage, policy, materialize=True)
+    contents = stored_contents(run, store.next_ids(), month_ordered=True)
+    run_id = store.stage(contents)
+    verify(store.staged(run_id))
+    store.mark_staged(run_id, todo)
+    for period in todo:
+        store.commit(run_id, [period], record_staged=False)
+    return run_id

@@ -15,18 +15,28 @@ from meterbill import schema as S
 from meterbill.functions.names import LOCAL
 from meterbill.operators import checks as C
 from meterbill.operators import current as CU
-from meterbill.operators.keys import assign_ids
+from meterbill.operators.keys import assign_dense_ids, assign_ids
 from meterbill.plans.billing import CLIENT_MONTH, SUB_KEYS, BillRun, Policy, bill_usage
 from meterbill.plans.store import BillStore, CheckFailed
 
 ITEM_NATURAL = SUB_KEYS + ["type_id", "price"]
 
 
-def stored_contents(run: BillRun, next_ids: dict[str, int]) -> dict[str, DataFrame]:
-    """The run's rows in stored form: new ids, parent links, period columns, price 0 for missing."""
-    totals = assign_ids(run.totals, CLIENT_MONTH, next_ids["bill_total"])
-    subs = assign_ids(run.subtotals, SUB_KEYS, next_ids["bill_subtotal"])
-    items = assign_ids(run.items, ITEM_NATURAL, next_ids["bill_item"])
+def stored_contents(run: BillRun, next_ids: dict[str, int], month_ordered: bool = False) -> dict[str, DataFrame]:
+    """The run's rows in stored form: new ids, parent links, period columns, price 0 for missing.
+
+    With ``month_ordered`` ids are dense and every id of a month lies below
+    those of later months (for runs covering several months).
+    """
+    if month_ordered:
+        major = ["vc_year", "vc_month"]
+        totals = assign_dense_ids(run.totals, major, CLIENT_MONTH, next_ids["bill_total"])
+        subs = assign_dense_ids(run.subtotals, major, SUB_KEYS, next_ids["bill_subtotal"])
+        items = assign_dense_ids(run.items, major, ITEM_NATURAL, next_ids["bill_item"])
+    else:
+        totals = assign_ids(run.totals, CLIENT_MONTH, next_ids["bill_total"])
+        subs = assign_ids(run.subtotals, SUB_KEYS, next_ids["bill_subtotal"])
+        items = assign_ids(run.items, ITEM_NATURAL, next_ids["bill_item"])
     total_ids = totals.select(*CLIENT_MONTH, F.col("id").alias("bill_total_id"))
     sub_ids = subs.select(*SUB_KEYS, F.col("id").alias("bill_subtotal_id"))
     period = [F.col("vc_year").alias("bt_year"), F.col("vc_month").alias("bt_month")]
@@ -48,14 +58,32 @@ def stored_contents(run: BillRun, next_ids: dict[str, int]) -> dict[str, DataFra
     }
 
 
-def verify(contents: dict[str, DataFrame]) -> None:
-    """Keys unique, required columns filled, every subtotal and item linked; else CheckFailed."""
-    bills = {t: contents[t] for t in ("bill_total", "bill_subtotal", "bill_item")}
-    dupes = C.check_primary_keys(bills, {t: ["id"] for t in bills}).limit(1).count()
-    nulls = C.check_not_null(contents).where(F.col("violations") > 0).collect()
-    orphans = C.check_foreign_keys(bills["bill_total"], bills["bill_subtotal"], bills["bill_item"]).limit(1).count()
-    if dupes or nulls or orphans:
-        raise CheckFailed(f"duplicate ids: {bool(dupes)}, NULLs: {[tuple(r) for r in nulls]}, orphans: {bool(orphans)}")
+def violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every check over a run's tables as one DataFrame: duplicate ids, NULLs, unlinked rows."""
+    from meterbill import schema as S
+
+    parts = []
+    for t in ("bill_total", "bill_subtotal", "bill_item"):
+        dup = tables[t].groupBy("id").count().where(F.col("count") > 1)
+        parts.append(dup.select(F.lit(t).alias("table_name"), F.lit("duplicate id").alias("problem")))
+    for t, df in tables.items():
+        any_null = F.lit(False)
+        for c in S.REQUIRED[t]:
+            any_null = any_null | F.col(c).isNull()
+        parts.append(df.where(any_null).select(F.lit(t).alias("table_name"), F.lit("NULL in a required column").alias("problem")))
+    orphans = C.check_foreign_keys(tables["bill_total"], tables["bill_subtotal"], tables["bill_item"])
+    parts.append(orphans.select("table_name", F.lit("no parent").alias("problem")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def verify(tables: dict[str, DataFrame]) -> None:
+    """Raise CheckFailed when a run's tables break a key, required-column or link rule."""
+    found = violations(tables).distinct().limit(20).collect()
+    if found:
+        raise CheckFailed("; ".join(f"{r.table_name}: {r.problem}" for r in found))
 
 
 def _period_filter(cols: tuple[str, str], periods: list[tuple[int, int]]) -> Column:
@@ -109,11 +137,9 @@ def publish_run(
     client-months of those periods.
     """
     contents = stored_contents(run, store.next_ids())
-    if check:
-        verify(contents)
     if scope is not None:
         contents = merge_client_scope(store, contents, scope, periods)
-    return store.publish(contents, periods)
+    return store.publish(contents, periods, check=verify if check and scope is None else None)
 
 
 def run_month(

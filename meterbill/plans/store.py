@@ -64,6 +64,19 @@ STORED = {
     ),
 }
 ORDER = ["bill_total", "bill_subtotal", "bill_item", "log_missing_prices"]
+
+
+def _stacked_schema() -> T.StructType:
+    fields: dict[str, T.StructField] = {}
+    for st in STORED.values():
+        for f in st.schema.fields:
+            if f.name not in st.partitions:
+                fields.setdefault(f.name, T.StructField(f.name, f.dataType, True))
+    extra = [T.StructField("_table", T.StringType()), T.StructField("_y", T.IntegerType()), T.StructField("_m", T.IntegerType())]
+    return T.StructType(list(fields.values()) + extra)
+
+
+STACKED = _stacked_schema()
 _RUNS_SCHEMA = "run_id string, state string, periods string"
 
 
@@ -77,8 +90,6 @@ class BillStore:
         self.root = root.rstrip("/")
         tag = hashlib.sha1(self.root.encode()).hexdigest()[:12]
         self._names = {t: f"meterbill_{t}_{tag}" for t in STORED}
-        for t in ORDER:
-            self._ensure(t)
         if recover:
             self.recover()
 
@@ -87,60 +98,127 @@ class BillStore:
         return f"{self.root}/{table}"
 
     def _ensure(self, table: str) -> None:
+        """Bind the location to a session table, so single partitions can be overwritten."""
         st = STORED[table]
-        try:
-            self.spark.read.schema(st.schema).parquet(self.path(table)).schema
-        except AnalysisException:
-            self.spark.createDataFrame([], st.schema).write.partitionBy(*st.partitions).mode("append").parquet(
-                self.path(table)
-            )
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in st.schema.fields)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._names[table]} ({cols}) USING parquet "
             f"PARTITIONED BY ({', '.join(st.partitions)}) LOCATION '{self.path(table)}'"
         )
 
-    def read(self, table: str) -> DataFrame:
-        """A stored table as currently published, in its stored column order."""
+    def _read_existing(self, table: str) -> DataFrame | None:
         st = STORED[table]
-        df = self.spark.read.schema(st.schema).parquet(self.path(table))
-        return df.select(*st.schema.fieldNames())
+        try:
+            return self.spark.read.schema(st.schema).parquet(self.path(table)).select(*st.schema.fieldNames())
+        except AnalysisException:
+            return None
+
+    def read(self, table: str) -> DataFrame:
+        """A stored table as currently published, in its stored column order (empty before any run)."""
+        df = self._read_existing(table)
+        return self.spark.createDataFrame([], STORED[table].schema) if df is None else df
 
     def next_ids(self) -> dict[str, int]:
         """One above the greatest stored id of each bill table."""
-        from meterbill.operators.keys import next_id
+        from meterbill.operators.keys import next_ids
 
-        return {t: next_id(self.read(t)) for t in ("bill_total", "bill_subtotal", "bill_item")}
+        names = ("bill_total", "bill_subtotal", "bill_item")
+        present = {t: df for t in names if (df := self._read_existing(t)) is not None}
+        found = next_ids(present) if present else {}
+        return {t: found.get(t, 1) for t in names}
 
     # -- run states -------------------------------------------------------
-    def runs(self) -> DataFrame:
-        """Run states recorded in this store: run_id, state (staged, committed), periods."""
+    def runs(self) -> DataFrame | None:
+        """Run states recorded in this store: run_id, state (staged, committed), periods; None before any run."""
         try:
             return self.spark.read.schema(_RUNS_SCHEMA).json(f"{self.root}/_runs")
         except AnalysisException:
-            return self.spark.createDataFrame([], _RUNS_SCHEMA)
+            return None
 
     def _record(self, run_id: str, state: str, periods: list[tuple[int, int]]) -> None:
         row = [(run_id, state, json.dumps(sorted(periods)))]
         self.spark.createDataFrame(row, _RUNS_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_runs")
 
     def pending_runs(self) -> list[tuple[str, list[tuple[int, int]]]]:
+        """Runs with staged periods not yet committed, and those periods."""
         runs = self.runs()
-        staged = runs.where(F.col("state") == "staged")
-        done = runs.where(F.col("state") == "committed").select("run_id")
-        rows = staged.join(done, "run_id", "left_anti").collect()
-        return [(r.run_id, [tuple(p) for p in json.loads(r.periods)]) for r in rows]
+        if runs is None:
+            return []
+        staged: dict[str, set] = {}
+        committed: dict[str, set] = {}
+        for r in runs.collect():
+            target = staged if r.state == "staged" else committed
+            target.setdefault(r.run_id, set()).update(tuple(p) for p in json.loads(r.periods))
+        out = []
+        for run_id, periods in staged.items():
+            left = periods - committed.get(run_id, set())
+            if left:
+                out.append((run_id, sorted(left)))
+        return out
 
     def recover(self) -> None:
         """Finish the replacement of any run that was staged but not committed."""
         for run_id, periods in self.pending_runs():
-            self._swap(run_id, periods)
-            self._record(run_id, "committed", periods)
+            self.commit(run_id, periods, record_staged=False)
 
     # -- publishing -------------------------------------------------------
     def staging_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/_staging/{run_id}/{table}"
 
+    def stage(self, contents: dict[str, DataFrame]) -> str:
+        """Write a run's new period contents to its own staging folder, all four tables in one job.
+
+        The tables are stacked into one frame (missing columns NULL) with the
+        table name and period as partition columns, so one write computes
+        them together.  Returns the run id.
+        """
+        run_id = uuid.uuid4().hex
+        stacked = None
+        for t in ORDER:
+            st = STORED[t]
+            p1, p2 = st.partitions
+            part = contents[t].select(
+                *[c for c in st.schema.fieldNames() if c not in st.partitions],
+                F.col(p1).alias("_y"), F.col(p2).alias("_m"),
+            ).withColumn("_table", F.lit(t))
+            stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
+        stacked.write.partitionBy("_table", "_y", "_m").parquet(f"{self.root}/_staging/{run_id}")
+        return run_id
+
+    def _staged_table(self, run_id: str, table: str) -> DataFrame:
+        st = STORED[table]
+        p1, p2 = st.partitions
+        wide = self.spark.read.schema(STACKED).parquet(f"{self.root}/_staging/{run_id}")
+        rows = wide.where(F.col("_table") == table)
+        cols = []
+        for f in st.schema.fields:
+            if f.name == p1:
+                cols.append(F.col("_y").cast(f.dataType).alias(p1))
+            elif f.name == p2:
+                cols.append(F.col("_m").cast(f.dataType).alias(p2))
+            else:
+                cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        return rows.select(*cols)
+
+    def staged(self, run_id: str) -> dict[str, DataFrame]:
+        return {t: self._staged_table(run_id, t) for t in ORDER}
+
+    def commit(self, run_id: str, periods: list[tuple[int, int]], record_staged: bool = True) -> None:
+        """Make ``periods`` of a staged run visible in all four tables.
+
+        ``record_staged=False`` when the run's staged state, covering these
+        periods, was already recorded (see ``mark_staged``).
+        """
+        periods = sorted({(int(y), int(m)) for y, m in periods})
+        if record_staged:
+            self.mark_staged(run_id, periods)
+        self._swap(run_id, periods)
+        self._record(run_id, "committed", periods)
+
+    def mark_staged(self, run_id: str, periods: list[tuple[int, int]]) -> None:
+        """Record that a run's staged contents passed their checks and may be committed."""
+        self._record(run_id, "staged", sorted({(int(y), int(m)) for y, m in periods}))
+
     def publish(
         self,
         contents: dict[str, DataFrame],
@@ -152,39 +230,56 @@ class BillStore:
         ``check`` receives the staged tables and may raise ``CheckFailed``
         before anything becomes visible.  Returns the run id.
         """
-        run_id = uuid.uuid4().hex
-        periods = sorted({(int(y), int(m)) for y, m in periods})
-        for t in ORDER:
-            st = STORED[t]
-            contents[t].select(*st.schema.fieldNames()).write.partitionBy(*st.partitions).parquet(
-                self.staging_path(run_id, t)
-            )
-        staged = {
-            t: self.spark.read.schema(STORED[t].schema).parquet(self.staging_path(run_id, t)) for t in ORDER
-        }
+        run_id = self.stage(contents)
         if check is not None:
-            check(staged)
-        self._record(run_id, "staged", periods)
-        self._swap(run_id, periods)
-        self._record(run_id, "committed", periods)
+            check(self.staged(run_id))
+        self.commit(run_id, periods)
         return run_id
 
     def _swap(self, run_id: str, periods: list[tuple[int, int]]) -> None:
+        """Overwrite each period with its staged rows; a period without staged rows becomes empty.
+
+        One period is replaced with a static partition overwrite; several at
+        once with one dynamic overwrite per table for the periods that have
+        staged rows, plus a static overwrite emptying each of the others.
+        """
+        wanted = set(periods)
+        present: dict[str, set[tuple[int, int]]] = {t: set() for t in ORDER}
+        if len(wanted) > 1:
+            stacked = self.spark.read.schema(STACKED).parquet(f"{self.root}/_staging/{run_id}")
+            for r in stacked.select("_table", "_y", "_m").distinct().collect():
+                if (r._y, r._m) in wanted:
+                    present[r._table].add((r._y, r._m))
         for t in ORDER:
             st = STORED[t]
-            staged = self.spark.read.schema(st.schema).parquet(self.staging_path(run_id, t))
+            self._ensure(t)
+            staged = self._staged_table(run_id, t)
             view = f"staged_{t}_{run_id}"
-            staged.createOrReplaceTempView(view)
             p1, p2 = st.partitions
             data_cols = ", ".join(f"`{c}`" for c in st.schema.fieldNames() if c not in st.partitions)
-            present = {(r[0], r[1]) for r in staged.select(p1, p2).distinct().collect()}
-            for y, m in periods:
-                where = "" if (y, m) in present else "WHERE false"
+            target = self._names[t]
+            if len(wanted) > 1:
+                cond = F.lit(False)
+                for y, m in present[t]:
+                    cond = cond | ((F.col(p1) == y) & (F.col(p2) == m))
+                staged.where(cond).createOrReplaceTempView(view)
+                if present[t]:
+                    previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+                    self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+                    try:
+                        self.spark.sql(
+                            f"INSERT OVERWRITE TABLE {target} PARTITION ({p1}, {p2}) "
+                            f"SELECT {data_cols}, {p1}, {p2} FROM {view}"
+                        )
+                    finally:
+                        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+                empty = sorted(wanted - present[t])
+            else:
+                staged.createOrReplaceTempView(view)
+                empty = sorted(wanted)
+            for y, m in empty:
                 self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self._names[t]} PARTITION ({p1}={y}, {p2}={m}) "
+                    f"INSERT OVERWRITE TABLE {target} PARTITION ({p1}={y}, {p2}={m}) "
                     f"SELECT {data_cols} FROM {view} WHERE {p1} = {y} AND {p2} = {m}"
-                    if not where
-                    else f"INSERT OVERWRITE TABLE {self._names[t]} PARTITION ({p1}={y}, {p2}={m}) "
-                    f"SELECT {data_cols} FROM {view} WHERE false"
                 )
             self.spark.catalog.dropTempView(view)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep intermediate results and staged outputs there, so that a lost
-    executor never loses them.  The setting must be present; a machine-local
-    default would break on a cluster.
+    executor never loses them.  On a cluster the setting must be present, as
+    a machine-local folder would not be shared; only a local-mode session
+    without it gets a fresh temporary folder of its own.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"{_CHECKPOINT_KEY} is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{_CHECKPOINT_KEY} is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="meterbill-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
