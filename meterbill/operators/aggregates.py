@@ -92,32 +92,41 @@ def with_usage_period(usage: DataFrame) -> DataFrame:
 def bill_hierarchy(usage_month: DataFrame) -> DataFrame:
     """All three levels of a month in one result, told apart by ``level``.
 
-    Subtotals and totals re-aggregate the item groups; inside one plan Spark
-    reuses the item-group shuffle for all three branches, so usage is scanned
-    once.  A NULL price on an item row is a missing price; fields a level
-    lacks are NULL.
+    One aggregation with three grouping sets (item, client and unit, client)
+    reads usage once; Spark expands each row into the three sets just before
+    the partial aggregation.  Levels come from ``grouping_id()``, never from a
+    NULL test, since a NULL price on an item is a missing price.  Fields a
+    level lacks are NULL.
     """
-    items = item_groups(usage_month)
-    subs = subtotals_from_items(items)
-    tots = totals_from_items(items)
-    null = F.lit(None)
-    item_rows = items.select(
-        F.lit("item").alias("level"), "client_id", "unit_of_measure", "type_id", "price",
-        "first_ud", "last_ud", "quantity", "cost", "c_times",
-    )
-    sub_rows = subs.select(
-        F.lit("subtotal").alias("level"), "client_id", "unit_of_measure",
-        null.cast(S.CODE).alias("type_id"), null.cast(S.AMOUNT).alias("price"),
-        null.cast(S.STAMP).alias("first_ud"), null.cast(S.STAMP).alias("last_ud"),
-        "quantity", "cost", null.cast(S.COUNT).alias("c_times"),
+    gid = F.grouping_id()
+    grouped = with_line_cost(usage_month).groupingSets(
+        [ITEM_KEYS, SUBTOTAL_KEYS, TOTAL_KEYS], *ITEM_KEYS
+    ).agg(
+        gid.alias("gid"),
+        F.min("u_date").alias("first_ud"),
+        F.max("u_date").alias("last_ud"),
+        M.sum_quantity().alias("quantity"),
+        M.sum_cost().alias("cost"),
+        F.count(F.lit(1)).alias("c_times"),
     )
-    tot_rows = tots.select(
-        F.lit("total").alias("level"), "client_id", null.cast(S.CODE).alias("unit_of_measure"),
-        null.cast(S.CODE).alias("type_id"), null.cast(S.AMOUNT).alias("price"),
-        "first_ud", "last_ud", null.cast(S.SUMMED_QUANTITY).alias("quantity"), "cost",
-        null.cast(S.COUNT).alias("c_times"),
+    # grouping_id bits, first key highest: client, unit, type, price.
+    is_item = F.col("gid") == 0
+    is_sub = F.col("gid") == 3
+    level = F.when(is_item, "item").when(is_sub, "subtotal").otherwise("total")
+    def only(cond, c):
+        return F.when(cond, F.col(c))
+    return grouped.select(
+        level.alias("level"),
+        "client_id",
+        only(~(F.col("gid") == 7), "unit_of_measure").alias("unit_of_measure"),
+        only(is_item, "type_id").alias("type_id"),
+        only(is_item, "price").alias("price"),
+        only(~is_sub, "first_ud").alias("first_ud"),
+        only(~is_sub, "last_ud").alias("last_ud"),
+        only(F.col("gid") != 7, "quantity").alias("quantity"),
+        "cost",
+        only(is_item, "c_times").alias("c_times"),
     )
-    return tot_rows.unionByName(sub_rows).unionByName(item_rows)
 
 
 def item_price_default(items: DataFrame) -> DataFrame:
