@@ -1,4 +1,4 @@
-"""Missing-price jobs: the log, its first row per client, messages, cleanup, corrections, estimates."""
+"""Missing-price jobs: the log, its first row per client, messages, cleanup, corrections, estimates, predictions."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from meterbill.jobs.usage import usages
 from meterbill.operators import aggregates as A
 from meterbill.operators import current as CU
 from meterbill.operators import missing_prices as MP
+from meterbill.operators import price_prediction as PP
 from meterbill.operators import scope as SC
 from meterbill.sources.tables import read_named
 
@@ -132,3 +133,13 @@ SELECT CAST(year(u_date) AS INTEGER) AS vc_year, CAST(month(u_date) AS INTEGER)
        count(*) FILTER (WHERE ref IS NULL) AS unestimated_rows
 FROM r GROUP BY ALL
 """
+
+
+def missing_price_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    """A predicted price, its basis and the cost it implies for every unpriced row of current usage."""
+    return PP.predict_prices(CU.counted_usage(usages(spark, tables)))
+
+
+def price_prediction_holdout(spark: SparkSession, tables: str) -> DataFrame:
+    """How well prices are predicted: a tenth of the priced rows hidden, then scored."""
+    return PP.holdout_accuracy(CU.counted_usage(usages(spark, tables)))
