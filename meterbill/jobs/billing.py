@@ -19,6 +19,7 @@ from meterbill.plans.billing import Policy
 from meterbill.plans.runs import import_stored, run_month
 from meterbill.plans.store import BillStore
 from meterbill.session import new_work_dir
+from meterbill.sources import jdbc
 from meterbill.sources.named import read_usage_source, resolve_source
 from meterbill.sources.tables import read_named, table_path
 
@@ -82,6 +83,26 @@ def bill_month_named_source(
     return run.levels(provenance=True)
 
 
+def bill_month_remote(
+    spark: SparkSession, conn: jdbc.Connection, table: str, link: str, store_root: str,
+    year: int, month: int, *, client_low: int, client_high: int, parts: int = 8,
+) -> DataFrame:
+    """Bill one month in full from usage held in another database; only the month's rows are transferred.
+
+    The database runs the period filter; the transfer is split into
+    ``parts`` client-id ranges between ``client_low`` and ``client_high``.
+    Current versions are chosen among the transferred rows, so a correction
+    that moved a usage id out of the month is seen only if the database
+    returns it.  Log rows carry the table name and ``link``.
+    """
+    source, alias = resolve_source(table, link)
+    raw = jdbc.scan_month(
+        spark, conn, source, year, month, client_low=client_low, client_high=client_high, parts=parts
+    )
+    run = run_month(spark, raw, store_root, year, month, Policy.ZERO_FILL, source=source, link=alias)
+    return run.levels(provenance=True)
+
+
 def _levels_sql(policy: str, client_filter: str = "", provenance: bool = False) -> str:
     """Reference SQL of a month's bill levels under ``policy`` for the sample month."""
     prov = ", CAST(NULL AS VARCHAR) AS um_schema, CAST(NULL AS VARCHAR) AS db_link" if provenance else ""
