@@ -16,7 +16,8 @@ from meterbill.jobs.sql import COUNTED_USAGE_CTE, IN_SAMPLE_MONTH, LINE_COST
 from meterbill.jobs.usage import usages
 from meterbill.plans import rebill
 from meterbill.plans.billing import Policy
-from meterbill.plans.runs import import_stored, run_month
+from meterbill.plans.current_store import CurrentUsage, incremental_load
+from meterbill.plans.runs import import_stored, run_month, run_month_current
 from meterbill.plans.store import BillStore
 from meterbill.session import new_work_dir
 from meterbill.sources import jdbc
@@ -83,6 +84,22 @@ def bill_month_named_source(
     return run.levels(provenance=True)
 
 
+def bill_month_from_current_store(
+    spark: SparkSession, tables: str, year: int = X.YEAR, month: int = X.MONTH
+) -> DataFrame:
+    """Bill a month under skip_client from the current-usage table, reading only that month's partition.
+
+    The table is built here from the usage loads, as the incremental load
+    keeps it in production; billing then no longer searches the whole usage
+    history for later versions of the month's ids.
+    """
+    current_root = new_work_dir(spark, "current_usage")
+    incremental_load(spark, current_root, usages(spark, tables))
+    store_root = new_work_dir(spark, "bill_month_from_current_store")
+    current = CurrentUsage(spark, current_root).read()
+    return run_month_current(spark, current, store_root, year, month, Policy.SKIP_CLIENT).levels()
+
+
 def bill_month_remote(
     spark: SparkSession, conn: jdbc.Connection, table: str, link: str, store_root: str,
     year: int, month: int, *, client_low: int, client_high: int, parts: int = 8,
@@ -169,6 +186,8 @@ UNION ALL SELECT 'log', client_id, unit_of_measure, type_id, NULL, NULL, f, l, q
 
 BILL_MONTH_ZERO_FILL_SQL = _levels_sql("zero_fill")
 BILL_MONTH_SKIP_CLIENT_SQL = _levels_sql("skip_client")
+# Billing from the current-usage table gives exactly the bills of the raw loads.
+BILL_MONTH_FROM_CURRENT_STORE_SQL = BILL_MONTH_SKIP_CLIENT_SQL
 BILL_MONTH_KEEP_PARTIAL_SQL = _levels_sql("keep_partial")
 BILL_CLIENT_LIST_SQL = _levels_sql("zero_fill", f"AND client_id IN ({', '.join(map(str, SAMPLE_CLIENTS))})")
 BILL_ONE_CLIENT_SQL = _levels_sql("zero_fill", f"AND client_id = {X.CLIENT}")

@@ -80,8 +80,10 @@ def backfill(spark: SparkSession, store: BillStore, raw: DataFrame, policy: Poli
     Months already committed in the store are skipped, so a restart resumes at
     the first month not fully written.  The remaining months are billed in
     one pass (one dedup of usage, one grouping) with ids dense and ordered by
-    month, staged once, then committed month by month in calendar order:
-    every id of a month is below every id of a later month.
+    month, so every id of a month is below every id of a later month.  They
+    are staged and checked once, then all committed together: one dynamic
+    partition overwrite per table, however many months there are.  A stop
+    during the commit is finished when the store is next opened.
     """
     done = committed_periods(store)
     current = P.with_period_columns(CU.counted_usage(raw)).checkpoint(eager=True)
@@ -97,6 +99,5 @@ def backfill(spark: SparkSession, store: BillStore, raw: DataFrame, policy: Poli
     run_id = store.stage(contents)
     verify(store.staged(run_id))
     store.mark_staged(run_id, todo)
-    for period in todo:
-        store.commit(run_id, [period], record_staged=False)
+    store.commit(run_id, todo, record_staged=False)
     return run_id

@@ -154,8 +154,43 @@ def run_month(
     source: str = "USAGES",
     link: str = LOCAL,
 ) -> BillRun:
-    """Bill (year, month) from raw usage and replace that scope in the store at ``store_root``."""
+    """Bill (year, month) from raw usage and replace that scope in the store at ``store_root``.
+
+    Raw usage may hold several versions of an id, in any month, so every
+    version of the month's ids is read to choose the current one.
+    """
     counted = CU.counted_usage_month(raw_usage, year, month)
+    return _bill_counted_month(spark, counted, store_root, year, month, policy, clients, source, link)
+
+
+def run_month_current(
+    spark: SparkSession,
+    current: DataFrame,
+    store_root: str,
+    year: int,
+    month: int,
+    policy: Policy = Policy.SKIP_CLIENT,
+    *,
+    clients: DataFrame | None = None,
+    source: str = "USAGES",
+    link: str = LOCAL,
+) -> BillRun:
+    """Bill (year, month) from the current-usage table (one row per id, partitioned by usage month).
+
+    The table already holds only current versions, so the run reads the
+    month's partition alone: its cost follows the month's usage, not the
+    whole history.  Gives the same bills as ``run_month`` on the raw loads
+    the table was built from.
+    """
+    in_partition = (F.col("vc_year") == F.lit(year)) & (F.col("vc_month") == F.lit(month))
+    counted = CU.billable(current.where(in_partition)).drop("vc_year", "vc_month")
+    return _bill_counted_month(spark, counted, store_root, year, month, policy, clients, source, link)
+
+
+def _bill_counted_month(
+    spark: SparkSession, counted: DataFrame, store_root: str, year: int, month: int, policy: Policy,
+    clients: DataFrame | None, source: str, link: str,
+) -> BillRun:
     run = bill_usage(counted, policy, clients=clients, source=source, link=link, materialize=True)
     store = BillStore(spark, store_root)
     scope = None

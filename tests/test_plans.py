@@ -37,3 +37,17 @@ def test_hierarchy_scans_usage_once(spark):
     df.collect()
     plan = _plan(df)
     assert plan.count("FileScan parquet") == 1 and "Expand" in plan
+
+
+def test_billing_from_current_usage_reads_one_month_partition(spark, workdir):
+    from meterbill.operators.current import billable
+    from meterbill.plans.current_store import CurrentUsage, incremental_load
+
+    incremental_load(spark, workdir, usages(spark, data_dir("sf0.001")))
+    current = CurrentUsage(spark, workdir).read()
+    month = billable(current.where("vc_year = 2024 AND vc_month = 3"))
+    levels = bill_usage(month, Policy.SKIP_CLIENT).levels()
+    levels.collect()
+    plan = _plan(levels)
+    assert "PartitionFilters: [isnotnull(vc_year" in plan
+    assert "(vc_year#" in plan and "= 2024)" in plan and "= 3)" in plan
