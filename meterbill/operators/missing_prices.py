@@ -141,38 +141,39 @@ def unbilled_revenue_estimate(counted: DataFrame) -> DataFrame:
 
     The reference price of an unpriced row is the price of the latest priced
     row of the same client, type and unit not after it (ties: greatest id).
-    The running search is split by month so that a client holding a large
-    share of usage is spread over many tasks: within a month a running
+    The running search is split by hour so that a client holding a large
+    share of the usage is spread over many tasks: within an hour a running
     ``last(price, ignorenulls)`` finds it (priced rows sort before unpriced
-    ones at the same instant); rows with no priced row earlier in their month
-    take the latest priced row of an earlier month, carried forward over a
-    small per-month table.
+    ones at the same instant); rows with no priced row earlier in their hour
+    take the latest priced row of an earlier hour, carried forward over a
+    table of one row per key and hour, whose size per key is bounded by the
+    hours with usage, not by the rows.
     """
     from pyspark.sql import Window
 
     key = ["client_id", "type_id", "unit_of_measure"]
     usage = counted.withColumns(
-        {"vc_year": F.year("u_date").cast(S.PERIOD), "vc_month": F.month("u_date").cast(S.PERIOD)}
+        {
+            "vc_year": F.year("u_date").cast(S.PERIOD),
+            "vc_month": F.month("u_date").cast(S.PERIOD),
+            "hour": F.date_trunc("hour", "u_date"),
+        }
     )
-    in_month = (
-        Window.partitionBy(*key, "vc_year", "vc_month")
+    in_hour = (
+        Window.partitionBy(*key, "hour")
         .orderBy(F.col("u_date"), F.col("price").isNull(), F.col("id"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    rows = usage.withColumn("month_ref", F.last(F.col("price"), ignorenulls=True).over(in_month))
+    rows = usage.withColumn("hour_ref", F.last(F.col("price"), ignorenulls=True).over(in_hour))
     last_priced = F.when(F.col("price").isNotNull(), F.struct("u_date", "id", "price"))
-    monthly = usage.groupBy(*key, "vc_year", "vc_month").agg(F.max(last_priced).alias("last_priced"))
-    earlier = (
-        Window.partitionBy(*key)
-        .orderBy("vc_year", "vc_month")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = monthly.select(
-        *key, "vc_year", "vc_month",
+    hourly = usage.groupBy(*key, "hour").agg(F.max(last_priced).alias("last_priced"))
+    earlier = Window.partitionBy(*key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carry = hourly.select(
+        *key, "hour",
         F.last(F.col("last_priced"), ignorenulls=True).over(earlier)["price"].alias("carried_ref"),
     )
-    unpriced = rows.where(F.col("price").isNull()).join(carry, [*key, "vc_year", "vc_month"], "left")
-    ref = F.coalesce(F.col("month_ref"), F.col("carried_ref"))
+    unpriced = rows.where(F.col("price").isNull()).join(carry, [*key, "hour"], "left")
+    ref = F.coalesce(F.col("hour_ref"), F.col("carried_ref"))
     est = (F.col("quantity") * ref).cast(S.LINE_COST)
     return unpriced.groupBy("vc_year", "vc_month", "client_id").agg(
         F.count(F.lit(1)).alias("unpriced_rows"),
