@@ -75,7 +75,7 @@ def committed_periods(store: BillStore) -> set[tuple[int, int]]:
 
 
 def backfill(spark: SparkSession, store: BillStore, raw: DataFrame, policy: Policy = Policy.SKIP_CLIENT) -> str | None:
-    """Bill every month holding counted usage, oldest first, each committed before the next.
+    """Bill every month holding counted usage in one run, ids following calendar order.
 
     Months already committed in the store are skipped, so a restart resumes at
     the first month not fully written.  The remaining months are billed in
