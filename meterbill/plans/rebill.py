@@ -40,11 +40,21 @@ def rebill_clients(spark: SparkSession, store: BillStore, raw: DataFrame, year:
 
 
 def late_scope(raw: DataFrame, watermark: str) -> DataFrame:
-    """Client-months with a row loaded after ``watermark`` and a usage time."""
-    late = raw.where(
-        (F.col("loaded_at") > F.expr(f"TIMESTAMP_NTZ '{watermark}'")) & F.col("u_date").isNotNull()
-    )
-    return P.with_period_columns(late).select("vc_year", "vc_month", "client_id").distinct()
+    """Client-months changed by rows loaded after ``watermark``.
+
+    Those holding a late row with a usage time, and those the late ids were
+    billed in at the watermark: a correction that moves a usage id to another
+    month or client changes the client-month it leaves as well.
+    """
+    cut = F.expr(f"TIMESTAMP_NTZ '{watermark}'")
+    late = raw.where((F.col("loaded_at") > cut) & F.col("u_date").isNotNull())
+    late_ids = raw.where(F.col("loaded_at") > cut).select("id").distinct()
+    earlier = raw.where(F.col("loaded_at") <= cut).join(late_ids, "id", "left_semi")
+    billed_before = CU.billable(CU.dedup_latest(earlier))
+    cols = ["vc_year", "vc_month", "client_id"]
+    arrived = P.with_period_columns(late).select(*cols)
+    left = P.with_period_columns(billed_before).select(*cols)
+    return arrived.unionByName(left).distinct()
 
 
 def rebill_late(spark: SparkSession, store: BillStore, raw: DataFrame, watermark: str,
@@ -58,7 +68,12 @@ def rebill_late(spark: SparkSession, store: BillStore, raw: DataFrame, watermark
     periods = [(r.vc_year, r.vc_month) for r in scope.select("vc_year", "vc_month").distinct().collect()]
     if not periods:
         return None
-    counted = P.with_period_columns(CU.counted_usage(raw)).join(scope, ["vc_year", "vc_month", "client_id"], "left_semi")
+    cols = ["vc_year", "vc_month", "client_id"]
+    # Only ids with a version in an affected client-month can be counted there;
+    # the semi joins let Spark filter the scan instead of reducing all usage.
+    scoped_ids = P.with_period_columns(raw).join(scope, cols, "left_semi").select("id").distinct()
+    versions = raw.join(scoped_ids, "id", "left_semi")
+    counted = P.with_period_columns(CU.counted_usage(versions)).join(scope, cols, "left_semi")
     run = bill_usage(counted, policy, materialize=True)
     return publish_run(store, run, periods, scope)
 

@@ -141,3 +141,34 @@ def test_approx_estimates_within_bounds(spark, duck):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) <= 1e-6 * max(1.0, abs(x))]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_late_correction_rebills_the_month_it_left(spark, workdir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from meterbill import schema as S
+    from meterbill.plans import rebill as R
+    from meterbill.plans.store import BillStore
+
+    early, late = dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 5)
+    # Made-up usage: (id, client, type, time, quantity, unit, price, loaded).
+    rows = [
+        (1, 1, 10, dt.datetime(2024, 3, 3), "1", 1, "2", early),
+        (2, 1, 10, dt.datetime(2024, 3, 4), "1", 1, "3", early),
+        (3, 2, 10, dt.datetime(2024, 3, 5), "5", 1, "1", early),
+        # a late correction moves usage 2 from March to April.
+        (2, 1, 10, dt.datetime(2024, 4, 2), "1", 1, "3", late),
+    ]
+    full = [(i, c, t, ts, Decimal(q), u, Decimal(p), ld) for i, c, t, ts, q, u, p, ld in rows]
+    raw = spark.createDataFrame(full, S.USAGE)
+    store = BillStore(spark, workdir)
+    R.backfill(spark, store, raw.where(F.col("loaded_at") <= F.lit(early)))
+    before = {(r.client_id, r.bt_month): r.id for r in store.read("bill_total").collect()}
+    R.rebill_late(spark, store, raw, "2024-07-01 00:00:00")
+    after = {(r.client_id, r.bt_month): (r.id, r.cost) for r in store.read("bill_total").collect()}
+    assert {k: v[1] for k, v in after.items()} == {(1, 3): Decimal("2"), (1, 4): Decimal("3"), (2, 3): Decimal("5")}
+    assert after[(2, 3)][0] == before[(2, 3)]  # not affected: kept as stored
+    assert after[(1, 3)][0] > max(before.values()) and after[(1, 4)][0] > max(before.values())
+    items = store.read("bill_item").groupBy("bt_month").agg(F.sum("quantity").alias("q"))
+    assert {r.bt_month: r.q for r in items.collect()} == {3: Decimal("6"), 4: Decimal("1")}
