@@ -143,3 +143,8 @@ def missing_price_prediction(spark: SparkSession, tables: str) -> DataFrame:
 def price_prediction_holdout(spark: SparkSession, tables: str) -> DataFrame:
     """How well prices are predicted: a tenth of the priced rows hidden, then scored."""
     return PP.holdout_accuracy(CU.counted_usage(usages(spark, tables)))
+
+
+def price_prediction_holdout_by_basis(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out accuracy per basis (client or type) and month gap: how far a borrowed price can be trusted."""
+    return PP.holdout_accuracy(CU.counted_usage(usages(spark, tables)), by=["basis", "month_gap"])

@@ -4,10 +4,12 @@ The price of a usage row follows its client, usage type and unit of measure
 and changes seldom over time.  The prediction for an unpriced row is
 therefore the most common price of the same client, type and unit in the
 nearest calendar month that has priced rows ('client' basis).  A client that
-was never priced for the type and unit falls back to the price most clients
-pay for that type and unit, again in the nearest month ('type' basis).  A tie
-between an earlier and a later month goes to the earlier one, the price
-already in force.  Rows with neither get no prediction.
+was never priced for the type in that unit takes its own most common price
+for the type in any unit ('client_type' basis: a client's price for a type
+is mostly the same across units), and failing that the price most clients
+pay for the type and unit ('type' basis), each again from the nearest month.
+A tie between an earlier and a later month goes to the earlier one, the
+price already in force.  Rows with none of these get no prediction.
 
 The model is learned by aggregation only.  Priced rows are first counted per
 key, month and price, which Spark combines inside each task, so a client
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from meterbill import schema as S
 
 KEY = ["client_id", "type_id", "unit_of_measure"]
+CLIENT_TYPE_KEY = ["client_id", "type_id"]
 TYPE_KEY = ["type_id", "unit_of_measure"]
 
 
@@ -45,6 +48,15 @@ def client_prices(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*KEY, "mi").agg(best["price"].alias("price"), F.sum("n").alias("support"))
 
 
+def client_type_prices(counts: DataFrame) -> DataFrame:
+    """Most common price per client, type and month over all units; ties as in ``client_prices``."""
+    per_price = counts.groupBy(*CLIENT_TYPE_KEY, "mi", "price").agg(
+        F.sum("n").alias("n"), F.max("last_seen").alias("last_seen")
+    )
+    best = F.max(F.struct("n", "last_seen", "price"))
+    return per_price.groupBy(*CLIENT_TYPE_KEY, "mi").agg(best["price"].alias("price"), F.sum("n").alias("support"))
+
+
 def type_prices(counts: DataFrame) -> DataFrame:
     """Price paid by the most clients per type, unit and month; then most rows, latest used, higher."""
     per_price = counts.groupBy(*TYPE_KEY, "mi", "price").agg(
@@ -102,51 +114,73 @@ def predict_prices(counted: DataFrame, unpriced: DataFrame | None = None) -> Dat
 
     wanted = rows.select(*KEY, "mi").distinct()
     by_client = nearest_month(client_prices(counts), wanted, KEY)
-    missed = by_client.where(F.col("price").isNull()).select(*TYPE_KEY, "mi").distinct()
-    by_type = nearest_month(type_prices(counts), missed, TYPE_KEY)
-
-    c = by_client.select(
-        *KEY, "mi", F.col("price").alias("c_price"), F.col("support").alias("c_support"),
-        F.col("month_gap").alias("c_gap"),
+    missed = by_client.where(F.col("price").isNull()).select(*KEY, "mi")
+    by_client_type = nearest_month(client_type_prices(counts), missed.select(*CLIENT_TYPE_KEY, "mi").distinct(), CLIENT_TYPE_KEY)
+    still_missed = missed.join(
+        by_client_type.where(F.col("price").isNotNull()).select(*CLIENT_TYPE_KEY, "mi"), [*CLIENT_TYPE_KEY, "mi"], "left_anti"
     )
-    t = by_type.select(
-        *TYPE_KEY, "mi", F.col("price").alias("t_price"), F.col("support").alias("t_support"),
-        F.col("month_gap").alias("t_gap"),
+    by_type = nearest_month(type_prices(counts), still_missed.select(*TYPE_KEY, "mi").distinct(), TYPE_KEY)
+
+    def renamed(df: DataFrame, keys: list[str], tag: str) -> DataFrame:
+        return df.select(
+            *keys, "mi", F.col("price").alias(f"{tag}_price"), F.col("support").alias(f"{tag}_support"),
+            F.col("month_gap").alias(f"{tag}_gap"),
+        )
+
+    joined = (
+        rows.join(renamed(by_client, KEY, "c"), [*KEY, "mi"], "left")
+        .join(renamed(by_client_type, CLIENT_TYPE_KEY, "ct"), [*CLIENT_TYPE_KEY, "mi"], "left")
+        .join(renamed(by_type, TYPE_KEY, "t"), [*TYPE_KEY, "mi"], "left")
     )
-    joined = rows.join(c, [*KEY, "mi"], "left").join(t, [*TYPE_KEY, "mi"], "left")
-    from_client = F.col("c_price").isNotNull()
-    price = F.coalesce("c_price", "t_price").cast(S.AMOUNT)
+    levels = [("c", "client"), ("ct", "client_type"), ("t", "type")]
+
+    def first_found(field: str) -> Column:
+        out = None
+        for tag, _ in levels:
+            found = F.col(f"{tag}_price").isNotNull()
+            out = F.when(found, F.col(f"{tag}_{field}")) if out is None else out.when(found, F.col(f"{tag}_{field}"))
+        return out
+
+    basis = None
+    for tag, name in levels:
+        found = F.col(f"{tag}_price").isNotNull()
+        basis = F.when(found, F.lit(name)) if basis is None else basis.when(found, F.lit(name))
+    price = first_found("price").cast(S.AMOUNT)
     return joined.select(
         "id", *KEY, "u_date", "quantity",
         price.alias("predicted_price"),
-        F.when(from_client, F.lit("client")).when(F.col("t_price").isNotNull(), F.lit("type")).alias("basis"),
-        F.when(from_client, F.col("c_gap")).otherwise(F.col("t_gap")).cast(S.PERIOD).alias("month_gap"),
-        F.when(from_client, F.col("c_support")).otherwise(F.col("t_support")).alias("support"),
+        basis.alias("basis"),
+        first_found("gap").cast(S.PERIOD).alias("month_gap"),
+        first_found("support").alias("support"),
         (F.col("quantity") * price).cast(S.LINE_COST).alias("predicted_cost"),
     )
 
 
-def holdout_accuracy(counted: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Accuracy on priced rows whose price is hidden: one row of counts, exact-match rate and errors.
+def holdout_accuracy(counted: DataFrame, fraction: float = 0.1, seed: int = 7, by: list[str] | None = None) -> DataFrame:
+    """Accuracy on priced rows whose price is hidden: counts, exact-match rate and errors.
 
     The held-out rows are chosen by a hash of their id, so the split is the
     same on every run and every retry.  The model learns from the other
-    priced rows only.
+    priced rows only.  One row overall, or one per value of ``by`` (columns
+    of the prediction, such as ``basis`` and ``month_gap``).
     """
     buckets = 10_000
     held = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(buckets)) < F.lit(int(fraction * buckets))
     priced = counted.where(F.col("price").isNotNull()).withColumn("held", held)
     train = priced.where(~F.col("held")).drop("held")
     test = priced.where(F.col("held")).drop("held")
-    pred = predict_prices(train, test).select("id", "predicted_price", "basis")
+    by = by or []
+    pred = predict_prices(train, test).select("id", "predicted_price", "basis", *[c for c in by if c != "basis"])
     scored = test.select("id", "price").join(pred, "id")
     err = F.abs(F.col("predicted_price") - F.col("price"))
-    return scored.agg(
+    exact = F.count_if(F.col("predicted_price") == F.col("price"))
+    measures = [
         F.count(F.lit(1)).alias("held_out"),
         F.count("predicted_price").alias("predicted"),
-        F.count_if(F.col("predicted_price") == F.col("price")).alias("exact"),
-        (F.count_if(F.col("predicted_price") == F.col("price")) / F.count(F.lit(1))).alias("exact_rate"),
+        exact.alias("exact"),
+        (exact / F.count(F.lit(1))).alias("exact_rate"),
         F.count_if(F.col("basis") == "type").alias("by_type"),
         F.avg(err.cast("double")).alias("mean_abs_error"),
         F.max(err).alias("max_abs_error"),
-    )
+    ]
+    return scored.groupBy(*by).agg(*measures) if by else scored.agg(*measures)

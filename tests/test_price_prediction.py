@@ -39,9 +39,13 @@ def brute_force(rows: list[dict]) -> dict[int, tuple]:
         counts[k][0] += 1
         counts[k][1] = r["u_date"] if counts[k][1] is None else max(counts[k][1], r["u_date"])
     by_client = defaultdict(lambda: defaultdict(list))
+    by_client_type = defaultdict(lambda: defaultdict(lambda: defaultdict(lambda: [0, None])))
     by_type = defaultdict(lambda: defaultdict(lambda: defaultdict(lambda: [0, 0, None])))
     for (c, t, u, mi, p), (n, last) in counts.items():
         by_client[(c, t, u)][mi].append((n, last, p))
+        ct = by_client_type[(c, t)][mi][p]
+        ct[0] += n
+        ct[1] = last if ct[1] is None else max(ct[1], last)
         e = by_type[(t, u)][mi][p]
         e[0] += 1
         e[1] += n
@@ -49,6 +53,13 @@ def brute_force(rows: list[dict]) -> dict[int, tuple]:
     client_model = {
         k: {mi: (max(v)[2], sum(x[0] for x in v)) for mi, v in months.items()} for k, months in by_client.items()
     }
+    client_type_model = {
+        k: {
+            mi: (max((e[0], e[1], p) for p, e in prices.items())[2], sum(e[0] for e in prices.values()))
+            for mi, prices in months.items()
+        }
+        for k, months in by_client_type.items()
+    }
     type_model = {
         k: {
             mi: (max((e[0], e[1], e[2], p) for p, e in prices.items())[3], sum(e[1] for e in prices.values()))
@@ -65,6 +76,10 @@ def brute_force(rows: list[dict]) -> dict[int, tuple]:
         if hit:
             out[r["id"]] = (hit[0], "client", hit[2], hit[1])
             continue
+        hit = _nearest(client_type_model.get((r["client_id"], r["type_id"]), {}), mi)
+        if hit:
+            out[r["id"]] = (hit[0], "client_type", hit[2], hit[1])
+            continue
         hit = _nearest(type_model.get((r["type_id"], r["unit_of_measure"]), {}), mi)
         out[r["id"]] = (hit[0], "type", hit[2], hit[1]) if hit else (None, None, None, None)
     return out
@@ -116,6 +131,10 @@ def test_hand_made_cases(spark):
         (16, 7, 40, _ts(2024, 6, 1), "1", 4, None),
         # a row missing its unit is not counted usage and gets no row.
         (17, 7, 40, _ts(2024, 6, 1), "1", None, None),
+        # client 8 never had type 50 priced in unit 5, but did in unit 6: its own price wins over type 50's.
+        (18, 8, 50, _ts(2024, 6, 2), "1", 6, "2.5"),
+        (19, 8, 50, _ts(2024, 8, 2), "1", 5, None),
+        (20, 9, 50, _ts(2024, 8, 1), "1", 5, "9.0"),
     ]
     got = _spark_result(PP.predict_prices(CU.counted_usage(_usage(spark, rows))))
     d = Decimal
@@ -127,6 +146,7 @@ def test_hand_made_cases(spark):
         13: (d("1.250000"), "client", 0, 2),
         15: (d("0E-6"), "client", 0, 1),
         16: (None, None, None, None),
+        19: (d("2.500000"), "client_type", 2, 1),
     }
 
 
@@ -156,3 +176,14 @@ def test_held_out_accuracy(spark):
     assert score["predicted"] == score["held_out"]
     # Most prices repeat from month to month; a model that misses this falls far below.
     assert score["exact_rate"] >= 0.75
+
+
+def test_held_out_accuracy_by_basis_adds_up(spark):
+    counted = CU.counted_usage(usages(spark, data_dir("sf0.01")))
+    overall = PP.holdout_accuracy(counted).collect()[0]
+    parts = PP.holdout_accuracy(counted, by=["basis", "month_gap"]).collect()
+    assert sum(r["held_out"] for r in parts) == overall["held_out"]
+    assert sum(r["exact"] for r in parts) == overall["exact"]
+    assert {r["basis"] for r in parts} <= {"client", "client_type", "type", None}
+    same_month = [r for r in parts if r["basis"] == "client" and r["month_gap"] == 0]
+    assert same_month and same_month[0]["exact_rate"] >= overall["exact_rate"]
