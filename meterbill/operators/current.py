@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from meterbill import schema as S
 from meterbill.functions import periods as P
@@ -83,20 +82,29 @@ def quarantine_reasons(raw: DataFrame, earliest: str = "2000-01-01") -> DataFram
     bad_date = (F.col("u_date") < F.expr(f"TIMESTAMP_NTZ '{earliest} 00:00:00'")) | (
         F.col("u_date") > F.col("loaded_at")
     )
+    # Per id and load: do the rows disagree, and is any of them valid by itself?
+    # Aggregating first collapses repeated copies inside each task, so an id
+    # delivered very many times is never gathered in one task; the per-load
+    # facts then join back to every row, a join adaptive execution can split.
     payload = F.struct(*[F.col(c) for c in PAYLOAD])
-    same_load = Window.partitionBy("id", "loaded_at")
-    by_id = raw.repartition("id")  # both windows below then share one shuffle
-    tagged = by_id.withColumn(
-        "conflict", ~F.min(payload).over(same_load).eqNullSafe(F.max(payload).over(same_load))
+    row_ok = (~(missing | bad_date)).cast("int")
+    per_load = raw.groupBy("id", "loaded_at").agg(
+        (~F.min(payload).eqNullSafe(F.max(payload))).alias("conflict"),
+        (F.max(row_ok) == F.lit(1)).alias("some_ok"),
     )
+    latest = (
+        per_load.where(~F.col("conflict") & F.col("some_ok"))
+        .groupBy("id")
+        .agg(F.max("loaded_at").alias("latest_valid_load"))
+    )
+    keyed = per_load.join(latest, "id", "left").select("id", "loaded_at", "conflict", "latest_valid_load")
+    tagged = raw.join(keyed, ["id", "loaded_at"], "left")
     reason = (
         F.when(missing, F.lit("missing_field"))
         .when(bad_date, F.lit("bad_date"))
         .when(F.col("conflict"), F.lit("conflict"))
     )
-    tagged = tagged.withColumn("reason", reason)
-    latest_valid = F.max(F.when(F.col("reason").isNull(), F.col("loaded_at"))).over(Window.partitionBy("id"))
-    return tagged.withColumn("latest_valid_load", latest_valid).drop("conflict")
+    return tagged.select(*raw.columns, reason.alias("reason"), "latest_valid_load")
 
 
 def quarantined(reasons: DataFrame) -> DataFrame:
