@@ -134,24 +134,21 @@ def predict_prices(counted: DataFrame, unpriced: DataFrame | None = None) -> Dat
     )
     levels = [("c", "client"), ("ct", "client_type"), ("t", "type")]
 
-    def first_found(field: str) -> Column:
+    def first_found(value) -> Column:
+        """``value(tag, name)`` of the first level that found a price."""
         out = None
-        for tag, _ in levels:
+        for tag, name in levels:
             found = F.col(f"{tag}_price").isNotNull()
-            out = F.when(found, F.col(f"{tag}_{field}")) if out is None else out.when(found, F.col(f"{tag}_{field}"))
+            out = F.when(found, value(tag, name)) if out is None else out.when(found, value(tag, name))
         return out
 
-    basis = None
-    for tag, name in levels:
-        found = F.col(f"{tag}_price").isNotNull()
-        basis = F.when(found, F.lit(name)) if basis is None else basis.when(found, F.lit(name))
-    price = first_found("price").cast(S.AMOUNT)
+    price = first_found(lambda tag, _: F.col(f"{tag}_price")).cast(S.AMOUNT)
     return joined.select(
         "id", *KEY, "u_date", "quantity",
         price.alias("predicted_price"),
-        basis.alias("basis"),
-        first_found("gap").cast(S.PERIOD).alias("month_gap"),
-        first_found("support").alias("support"),
+        first_found(lambda _, name: F.lit(name)).alias("basis"),
+        first_found(lambda tag, _: F.col(f"{tag}_gap")).cast(S.PERIOD).alias("month_gap"),
+        first_found(lambda tag, _: F.col(f"{tag}_support")).alias("support"),
         (F.col("quantity") * price).cast(S.LINE_COST).alias("predicted_cost"),
     )
 
