@@ -11,6 +11,7 @@ from meterbill.llm.minhash_dedup import near_duplicate_groups
 from meterbill.llm.packing import pack_documents
 from meterbill.llm.quality_rules import judge_documents
 from meterbill.llm.sharding import shard_documents
+from meterbill.llm.suffix_dedup import measure_repeats
 from meterbill.llm.token_files import read_token_index, write_tokens
 from meterbill.llm.warc_bundles import read_archives, write_archives
 
@@ -20,6 +21,11 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """The passages of 200 bytes or more that documents repeat, within or across them."""
+    return measure_repeats(spark.read.parquet(f"{tables}/documents.parquet"), length=200)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Measures and verdict of the line-first quality rules for every document."""
     return judge_documents(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -125,7 +125,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return texts.mapInArrow(_judge(most_lost), f"doc {kind}, {METRICS}, base_failed boolean, kept boolean, clean_chars long").withColumnRenamed("doc", id_column)
 
 
-def _clean(text_at: int, chars_at: int | None, most_lost: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _clean(text_at: int, most_lost: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, keep = [], []
@@ -137,18 +137,14 @@ def _clean(text_at: int, chars_at: int | None, most_lost: float) -> Callable[[It
                 texts.append(cleaned if keep[-1] else None)
             columns = batch.columns
             columns[text_at] = pa.array(texts, batch.schema.field(text_at).type)
-            if chars_at is not None:
-                columns[chars_at] = pa.array([len(x or "") for x in texts], batch.schema.field(chars_at).type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def clean_documents(docs: DataFrame, text_column: str = "text", chars_column: str | None = None, most_lost: float = 0.5) -> DataFrame:
+def clean_documents(docs: DataFrame, text_column: str = "text", most_lost: float = 0.5) -> DataFrame:
     """The documents that are kept, without their failing lines, with all their columns.
 
-    ``chars_column``, if given, is set to the new length of the text. Documents
-    are judged as in ``judge_documents``.
+    Documents are judged as in ``judge_documents``.
     """
-    chars_at = None if chars_column is None else docs.columns.index(chars_column)
-    return docs.mapInArrow(_clean(docs.columns.index(text_column), chars_at, most_lost), docs.schema)
+    return docs.mapInArrow(_clean(docs.columns.index(text_column), most_lost), docs.schema)
