@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 LOCAL = "LOCAL"
 
-# A plain identifier: letters, digits and underscores, not starting with a digit,
-# optionally qualified once with a dot (schema.table).
-_PLAIN = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
-_ALIAS = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+# A plain identifier: letters, digits and underscores, not starting with a digit.
+_PLAIN = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 class InvalidName(ValueError):
@@ -39,7 +37,7 @@ def canonical_alias(alias: str | None) -> str:
     if not cleaned:
         return LOCAL
     cleaned = cleaned.upper()
-    if not _ALIAS.fullmatch(cleaned):
+    if not _PLAIN.fullmatch(cleaned):
         raise InvalidName(f"not a plain connection alias: {alias!r}")
     return cleaned
 

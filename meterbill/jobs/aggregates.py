@@ -200,10 +200,12 @@ def filter_aggregated(
 ) -> DataFrame:
     """Item groups over all periods, then the month (and optional client and unit) selected.
 
-    The selection is written after the aggregation; Catalyst pushes the
-    predicates on grouping keys below it, down to the scan.
+    Conditions on grouping keys hold for every row of a group, so they may come
+    before the aggregation. Catalyst moves those on client and unit; the month is
+    given as a date range, which Parquet can skip row groups by.
     """
-    groups = _groups_all_periods(spark, tables)
+    usage = P.with_period_columns(usages(spark, tables).where(P.in_month(year, month)))
+    groups = A.item_groups(usage, A.PERIOD_KEYS + A.ITEM_KEYS)
     cond = (F.col("vc_year") == year) & (F.col("vc_month") == month)
     if client_id is not None:
         cond = cond & (F.col("client_id") == client_id)

@@ -141,8 +141,13 @@ def current_usage_by_month(raw: DataFrame) -> DataFrame:
 
 
 def write_usage_partitioned(df: DataFrame, path: str) -> None:
-    """Store usage laid out by vc_year, then vc_month."""
-    df.write.partitionBy(*S.USAGE_PERIOD).parquet(path)
+    """Store usage laid out by vc_year, then vc_month, in files sorted by client.
+
+    Rows are first dealt by month. Spark splits large months and joins small
+    ones, so the number of files follows the size of the data.
+    """
+    dealt = df.hint("rebalance", *S.USAGE_PERIOD).sortWithinPartitions(*S.USAGE_PERIOD, "client_id")
+    dealt.write.partitionBy(*S.USAGE_PERIOD).parquet(path)
 
 
 def replace_usage_period(spark: SparkSession, df: DataFrame, path: str, year: int, month: int) -> None:

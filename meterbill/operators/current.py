@@ -55,7 +55,23 @@ def counted_usage(raw: DataFrame) -> DataFrame:
     return billable(dedup_latest(raw))
 
 
-def counted_usage_month(raw: DataFrame, year: int, month: int) -> DataFrame:
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per id at its greatest loaded_at, with ``conflict`` set where the rows there disagree.
+
+    ``rows`` has a ``conflict`` column too. So the result can be kept, and later
+    versions added to it, without forgetting that an id was ambiguous.
+    """
+    payload = F.struct(*[F.col(c) for c in PAYLOAD], "conflict")
+    later_first = F.coalesce(-_load_micros(), F.lit(_LONG_MAX))
+    grouped = rows.groupBy("id").agg(
+        F.max(F.struct(F.col("loaded_at").alias("k"), payload.alias("p"))).alias("hi"),
+        F.min(F.struct(later_first.alias("k"), payload.alias("p"))).alias("lo"),
+    )
+    latest = grouped.select("id", "hi.p.*", F.col("hi.k").alias("loaded_at"), F.col("hi.p").eqNullSafe(F.col("lo.p")).alias("agree"))
+    return latest.withColumn("conflict", F.col("conflict") | ~F.col("agree")).select(*S.USAGE_COLUMNS, "conflict")
+
+
+def counted_usage_month(raw: DataFrame, year: int, month: int, clients: DataFrame | None = None) -> DataFrame:
     """Counted usage of one month, without reshuffling every other month's rows.
 
     A correction may move an id to another month, so every version of an id
@@ -63,8 +79,15 @@ def counted_usage_month(raw: DataFrame, year: int, month: int) -> DataFrame:
     the month select those versions (a semi join that Spark can turn into a
     runtime Bloom filter on the scan); the month filter is applied again after
     choosing the current row.
+
+    With ``clients`` (a DataFrame with ``client_id``), only ids that these had in the
+    month take part. The result then covers their usage, and may hold rows of
+    others that an id moved to.
     """
-    month_ids = raw.where(P.in_month(year, month)).select("id")
+    in_month = raw.where(P.in_month(year, month))
+    if clients is not None:
+        in_month = in_month.join(clients.select("client_id"), "client_id", "left_semi")
+    month_ids = in_month.select("id")
     versions = raw.join(month_ids, "id", "left_semi")
     return billable(dedup_latest(versions)).where(P.in_month(year, month))
 

@@ -9,8 +9,8 @@ interleaves bucket and position (``start + position * buckets + bucket``):
 unique and deterministic with no extra pass, leaving small gaps.  When ids
 must also be dense and ordered by a major key (months of a backfill), the
 rows per (major key, bucket) are counted in one job, the few counts are
-prefix-summed on the driver, and the offsets join back as a broadcast table
-whose size is bounded by months x buckets, not by the data.
+prefix-summed on the driver, and the offsets join back; their number is
+bounded by months x buckets, not by the data.
 """
 
 from __future__ import annotations
@@ -38,9 +38,9 @@ def assign_ids(df: DataFrame, natural_key: list[str], start: int, id_col: str =
     """
     bucketed = df.withColumn(_BUCKET, bucket_column(natural_key))
     w = Window.partitionBy(_BUCKET).orderBy(*_ordered(natural_key))
-    position = F.row_number().over(w) - F.lit(1)
+    position = F.row_number().over(w).cast("long") - F.lit(1)
     return bucketed.withColumn(
-        id_col, F.lit(start) + position * F.lit(ID_BUCKETS) + F.col(_BUCKET)
+        id_col, F.lit(start).cast("long") + position * F.lit(ID_BUCKETS).cast("long") + F.col(_BUCKET)
     ).drop(_BUCKET)
 
 
@@ -64,8 +64,8 @@ def assign_dense_ids(
     offset_df = spark.createDataFrame(offsets, schema)
     w = Window.partitionBy(*major, _BUCKET).orderBy(*_ordered(natural_key))
     return (
-        bucketed.join(F.broadcast(offset_df), [*major, _BUCKET])
-        .withColumn(id_col, F.lit(start) + F.col("_id_offset") + F.row_number().over(w) - F.lit(1))
+        bucketed.join(offset_df, [*major, _BUCKET])
+        .withColumn(id_col, F.lit(start).cast("long") + F.col("_id_offset") + F.row_number().over(w) - F.lit(1))
         .drop(_BUCKET, "_id_offset")
     )
 

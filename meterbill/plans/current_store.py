@@ -2,8 +2,8 @@
 
 Each load (a batch of newly arrived rows, or a streaming micro-batch) is
 merged by id: the stored versions of the load's ids are read back, the
-latest version wins (ids whose latest rows disagree are dropped, as in
-``current.dedup_latest``), and only the usage months touched by old or new
+latest version wins (ids whose latest rows disagree are kept with a flag and
+not shown, as in ``current.dedup_latest``), and only the usage months touched by old or new
 versions are rewritten.  A correction can move an id to another month; both
 months are rewritten.  Months that end up empty are emptied explicitly.
 
@@ -24,10 +24,12 @@ from pyspark.sql import types as T
 
 from meterbill import schema as S
 from meterbill.functions import periods as P
-from meterbill.operators.current import dedup_latest
+from meterbill.operators.current import latest_versions
 from meterbill.plans import sinks
 
 STORED = T.StructType(list(S.USAGE.fields) + [T.StructField("vc_year", S.PERIOD), T.StructField("vc_month", S.PERIOD)])
+#: As stored: ambiguous ids have a flag, and usage without a date lies in year 0, month 0, which can be replaced like any other.
+_KEPT = T.StructType([*S.USAGE.fields, T.StructField("conflict", T.BooleanType()), *STORED.fields[-2:]])
 _LOADS = "batch string, max_loaded_at timestamp_ntz, rows long"
 
 
@@ -37,11 +39,13 @@ class CurrentUsage:
         self.root = root.rstrip("/")
         self.path = f"{self.root}/usage"
 
+    def _kept(self) -> DataFrame:
+        return sinks.read_partitioned_or_empty(self.spark, self.path, _KEPT)
+
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(STORED).parquet(self.path).select(*STORED.fieldNames())
-        except AnalysisException:
-            return self.spark.createDataFrame([], STORED)
+        """The current row of every unambiguous id."""
+        period = [F.nullif(F.col(c), F.lit(0)).alias(c) for c in S.USAGE_PERIOD]
+        return self._kept().where("not conflict").select(*S.USAGE_COLUMNS, *period)
 
     def loads(self) -> DataFrame | None:
         try:
@@ -54,25 +58,24 @@ class CurrentUsage:
         loads = self.loads()
         return None if loads is None else loads.agg(F.max("max_loaded_at")).first()[0]
 
-    def merge(self, rows: DataFrame, batch: str | None = None) -> list[tuple[int | None, int | None]]:
-        """Upsert ``rows`` (raw usage) by id; returns the usage months rewritten."""
+    def merge(self, rows: DataFrame, batch: str | None = None) -> list[tuple[int, int]]:
+        """Upsert ``rows`` (raw usage) by id; returns the usage months rewritten, (0, 0) for usage without a date."""
         batch = batch or uuid.uuid4().hex
         stage = f"{self.root}/_staging/{batch}-{uuid.uuid4().hex}"
         rows.select(*S.USAGE_COLUMNS).write.parquet(f"{stage}/rows")
         new = self.spark.read.schema(S.USAGE).parquet(f"{stage}/rows")
-        stored = self.read()
+        stored = self._kept()
         old = stored.join(new.select("id").distinct(), "id", "left_semi")
-        merged = P.with_period_columns(dedup_latest(old.select(*S.USAGE_COLUMNS).unionByName(new)))
+        versions = old.select(*S.USAGE_COLUMNS, "conflict").unionByName(new.withColumn("conflict", F.lit(False)))
+        merged = P.with_period_columns(latest_versions(versions)).fillna(0, list(S.USAGE_PERIOD))
         months = old.select("vc_year", "vc_month").unionByName(merged.select("vc_year", "vc_month")).distinct()
         touched = [(r.vc_year, r.vc_month) for r in months.collect()]
         if touched:
-            same_month = stored["vc_year"].eqNullSafe(months["vc_year"]) & stored["vc_month"].eqNullSafe(
-                months["vc_month"]
-            )
-            keep = stored.join(months, same_month, "left_semi").join(new.select("id").distinct(), "id", "left_anti")
-            keep.unionByName(merged.select(*STORED.fieldNames())).write.parquet(f"{stage}/months")
-            staged = self.spark.read.schema(STORED).parquet(f"{stage}/months")
-            sinks.replace_partitions(self.spark, staged, self.path, STORED, list(S.USAGE_PERIOD), touched)
+            keep = stored.join(months, list(S.USAGE_PERIOD), "left_semi").select(*_KEPT.fieldNames())
+            keep = keep.join(new.select("id").distinct(), "id", "left_anti")
+            keep.unionByName(merged.select(*_KEPT.fieldNames())).write.parquet(f"{stage}/months")
+            staged = self.spark.read.schema(_KEPT).parquet(f"{stage}/months")
+            sinks.replace_partitions(self.spark, staged, self.path, _KEPT, list(S.USAGE_PERIOD), touched)
         top = new.agg(F.max("loaded_at").alias("m"), F.count(F.lit(1)).alias("n")).first()
         self.spark.createDataFrame([(batch, top.m, top.n)], _LOADS).coalesce(1).write.mode("append").json(
             f"{self.root}/_loads"

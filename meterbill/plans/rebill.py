@@ -33,7 +33,7 @@ def rebill_clients(spark: SparkSession, store: BillStore, raw: DataFrame, year:
                    clients: list[int], policy: Policy = Policy.SKIP_CLIENT) -> str:
     """Replace only the listed clients' rows of (year, month) in every table."""
     client_df = spark.createDataFrame([(int(c),) for c in clients], "client_id long").distinct()
-    counted = CU.counted_usage_month(raw, year, month)
+    counted = CU.counted_usage_month(raw, year, month, client_df)
     run = bill_usage(counted, policy, clients=client_df, materialize=True)
     scope = client_df.withColumns({"vc_year": F.lit(year).cast(S.PERIOD), "vc_month": F.lit(month).cast(S.PERIOD)})
     return publish_run(store, run, [(year, month)], scope)

@@ -159,7 +159,7 @@ def run_month(
     Raw usage may hold several versions of an id, in any month, so every
     version of the month's ids is read to choose the current one.
     """
-    counted = CU.counted_usage_month(raw_usage, year, month)
+    counted = CU.counted_usage_month(raw_usage, year, month, clients)
     return _bill_counted_month(spark, counted, store_root, year, month, policy, clients, source, link)
 
 

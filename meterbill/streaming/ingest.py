@@ -64,7 +64,7 @@ class UsageStream:
         self.alerts_path = f"{self.root}/missing_price_alerts"
 
     def _refresh(self, months: list[tuple]) -> None:
-        dated = [m for m in months if m[0] is not None]
+        dated = [m for m in months if m != (0, 0)]
         if not dated:
             return
         cond = F.lit(False)

@@ -48,7 +48,7 @@ def test_source_names_are_checked():
     assert canonical_source("  metering. ") == "METERING"
     assert canonical_alias(" @link_to_meter ") == "LINK_TO_METER"
     assert canonical_alias("  ") == "LOCAL" and canonical_alias(None) == "LOCAL" and canonical_alias("@") == "LOCAL"
-    for bad in ["usages; drop table x", "a b", "", "x--y"]:
+    for bad in ["usages; drop table x", "a.b", "a b", "", "x--y"]:
         with pytest.raises(InvalidName):
             canonical_source(bad)
     with pytest.raises(InvalidName):
@@ -75,3 +75,9 @@ def test_jdbc_ranges_cover_every_id_once():
     preds = client_range_predicates(100, 1000, 4)
     assert len(preds) == 4 and "IS NULL" in preds[0]
     assert client_range_predicates(5, 5, 4) == ["1 = 1"]
+
+
+def test_ids_continue_beyond_32_bits(spark):
+    for assign in (assign_ids, lambda df, key, start: assign_dense_ids(df, ["k"], key, start)):
+        ids = [r.id for r in assign(spark.range(3000).select(F.col("id").alias("k")), ["k"], 2_147_483_000).collect()]
+        assert len(set(ids)) == 3000 and min(ids) >= 2_147_483_000

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from helpers import rows_of
 from meterbill import schema as S
+from meterbill.jobs.streams import usage_stream_ingest
 from meterbill.operators.current import dedup_latest
+from meterbill.plans.current_store import CurrentUsage
 from meterbill.sources.tables import read_named
 from meterbill.streaming.ingest import UsageStream, missing_price_alerts, month_totals
 
@@ -54,3 +56,37 @@ def test_replayed_batch_changes_nothing(spark, workdir):
             {"vc_year": F.year("u_date").cast("int"), "vc_month": F.month("u_date").cast("int")}
         )
     )
+
+
+def _usage(spark, *rows):
+    """Made-up usage rows: id, usage date, quantity, load date."""
+    sql = ", ".join(f"({i}L, 1L, 1001L, {'NULL' if d is None else repr(d)}, {q}, 1L, 2, '{t}')" for i, d, q, t in rows)
+    kinds = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in S.USAGE.fields]
+    return spark.sql(f"SELECT {', '.join(kinds)} FROM VALUES {sql} AS t(id, client_id, type_id, u_date, quantity, unit_of_measure, price, loaded_at)")
+
+
+def test_ambiguous_ids_stay_hidden(spark, workdir):
+    store = CurrentUsage(spark, f"{workdir}/store")
+    first, second = _usage(spark, (1, "2024-01-05", 3, "2024-02-01")), _usage(spark, (1, "2024-01-05", 4, "2024-02-01"))
+    store.merge(first)
+    assert store.read().count() == 1
+    store.merge(second)  # disagrees with the stored row of the same load
+    store.merge(second)  # the same batch again
+    store.merge(_usage(spark, (1, "2024-01-05", 9, "2024-01-15")))  # an older version arrives late
+    assert store.read().count() == 0
+    store.merge(_usage(spark, (1, "2024-01-06", 5, "2024-03-01")))
+    assert [int(r.quantity) for r in store.read().collect()] == [5]
+
+
+def test_a_date_supplied_later_moves_the_row(spark, workdir):
+    store = CurrentUsage(spark, f"{workdir}/store")
+    store.merge(_usage(spark, (7, None, 1, "2024-02-01")))
+    assert [(r.id, r.vc_year) for r in store.read().collect()] == [(7, None)]
+    store.merge(_usage(spark, (7, "2024-01-09", 1, "2024-03-01")))
+    assert [(r.id, r.vc_year, r.vc_month) for r in store.read().collect()] == [(7, 2024, 1)]
+
+
+def test_stream_reads_a_table_of_part_files(spark, workdir):
+    raw = read_named(spark, data_dir("sf0.001"), "usages")
+    raw.repartition(3).write.parquet(f"{workdir}/tables/usages.parquet")
+    assert rows_of(usage_stream_ingest(spark, f"{workdir}/tables")) == rows_of(usage_stream_ingest(spark, data_dir("sf0.001")))
