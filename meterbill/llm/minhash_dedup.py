@@ -138,6 +138,7 @@ def _candidates(buckets: DataFrame, labels: DataFrame | None, attempt: int) -> D
         buckets = buckets.withColumn("label", F.col("doc"))
     of = F.struct("label", F.xxhash64(F.lit(attempt), "doc").alias("order"), "doc")
     ends = buckets.groupBy("bucket").agg(F.min(of).alias("low"), F.max(of).alias("high")).where("low.label != high.label")
+    ends = durable(ends, "bucket-ends")
     pairs = buckets.join(ends, "bucket").select("doc", "label", F.explode(F.array("low", "high")).alias("other")).where("label != other.label")
     return pairs.select(F.least("doc", "other.doc").alias("a"), F.greatest("doc", "other.doc").alias("b")).distinct()
 
@@ -180,6 +181,7 @@ def near_duplicate_groups(
     firsts = sketches.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi").where("content is not null")
     buckets = firsts.select("doc", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high").select("bucket")
+    shared = durable(shared, "shared-buckets")  # so that Spark can split a hot bucket in the join
     buckets = durable(buckets.join(shared, "bucket", "left_semi"), "buckets")
     busy = durable(buckets.select("doc").distinct(), "bucketed")
     short = durable(firsts.join(busy, "doc", "left_semi").select("doc", "sketch").dropDuplicates(["doc"]), "short")

@@ -198,7 +198,8 @@ def repeated_spans(docs: DataFrame, id_column: str, text_column: str, length: in
     """``doc, tag, spans``: for documents with repeated windows, the byte ranges that these cover."""
     texts = docs.select(*document_key(id_column, text_column), F.col(text_column).alias("text"))
     every = durable(texts.mapInArrow(_find_sections(length), f"doc long, tag long, start int, windows int, {SECTION}"), "sections")
-    shared = every.groupBy("bucket").count().where("count > 1").select("bucket")
+    # Sides of joins that an aggregate made are written first; then Spark can split a hot key of the other side.
+    shared = durable(every.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
     every = durable(every.join(shared, "bucket", "left_semi"), "shared-sections")
 
     # Equal sections collapse into one before anything is sorted.
@@ -219,6 +220,7 @@ def repeated_spans(docs: DataFrame, id_column: str, text_column: str, length: in
     whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("place.windows") - 1).alias("last")))
     repeated = variants.join(durable(found, "runs"), ["bucket", "content"], "left")
     repeated = repeated.select("bucket", "content", F.when(F.col("times") > 1, whole).otherwise(F.col("runs")).alias("runs")).where("runs is not null")
+    repeated = durable(repeated, "repeated")
     spans = every.join(repeated, ["bucket", "content"]).select(
         "doc", "tag", F.transform("runs", lambda x: F.struct((F.col("start") + x["first"]).alias("first"), (F.col("start") + x["last"] + length).alias("last"))).alias("spans")
     )
