@@ -44,8 +44,9 @@ class CurrentUsage:
 
     def read(self) -> DataFrame:
         """The current row of every unambiguous id."""
-        period = [F.nullif(F.col(c), F.lit(0)).alias(c) for c in S.USAGE_PERIOD]
-        return self._kept().where("not conflict").select(*S.USAGE_COLUMNS, *period)
+        rows = self._kept().where("not conflict").select(*STORED.fieldNames())
+        undated = rows.where("vc_year = 0").withColumns({c: F.lit(None).cast(S.PERIOD) for c in S.USAGE_PERIOD})
+        return rows.where("vc_year > 0").union(undated)  # a plain column, so that a month's filter still picks its partition
 
     def loads(self) -> DataFrame | None:
         try:
