@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterbill.llm.minhash_dedup import near_duplicate_groups
 from meterbill.llm.packing import pack_documents
+from meterbill.llm.piece_lattice import encode_documents, joins_by_merges, read_pieces
 from meterbill.llm.quality_rules import judge_documents
 from meterbill.llm.sharding import shard_documents
 from meterbill.llm.suffix_dedup import measure_repeats
@@ -31,6 +32,12 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     return judge_documents(spark.read.parquet(f"{tables}/documents.parquet"))
 
 
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as SentencePiece ids."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_documents(spark.read.parquet(f"{tables}/documents.parquet"), read_pieces(spark, model), joins_by_merges(model))
+
+
 def document_packing(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in sequences of at most 4096 tokens; each document ends with id 2."""
     return pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), word_vocabulary(), end_id=2, capacity=4096)
