@@ -6,7 +6,8 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import compress, repeat
+from operator import is_
 
 import numpy as np
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -16,7 +17,8 @@ from meterbill.llm.shared import slabs
 #: Words, and stems, that a worker keeps before it starts anew; this bounds its memory.
 MOST_WORDS = 800_000
 
-_STEM = re.compile(r"([a-zß-öø-ÿ]+)([.,:;!?]*)\Z")
+# Lower-case Latin letters, then ASCII marks but for the apostrophe, which can belong to a word's end.
+_STEM = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)\Z")
 
 
 class WordTokenizer:
@@ -76,13 +78,19 @@ class WordTokenizer:
         for first, last in slabs(texts):
             if len(self._words) > MOST_WORDS:
                 self._words.clear()
-            split, known, new = [x.split() for x in texts[first:last]], self._words, set()
-            for words in split:
-                new.update(filterfalse(known.__contains__, words))
+            known, new, found = self._words, set(), []
+            for text in texts[first:last]:
+                words = text.split()
+                ids = list(map(known.get, words))
+                if None in ids:
+                    new.update(compress(words, map(is_, ids, repeat(None))))
+                    found.append((words, None))
+                else:
+                    found.append((None, b"".join(ids)))
             if new:
                 self._learn(list(new))
-            for words in split:
-                yield b"".join(map(known.__getitem__, words))
+            for words, ids in found:
+                yield b"".join(map(known.__getitem__, words)) if ids is None else ids
 
 
 @lru_cache(maxsize=2)
