@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbill.llm.shared import shingle_sets, texts_as_bytes
+from meterbill.llm.shared import in_slices, shingle_sets, texts_as_bytes
 
 
 def sketch(shingles: np.ndarray, k: int) -> np.ndarray:
@@ -50,7 +50,7 @@ def from_text(text: str) -> np.ndarray:
 
 def _compare(k: int, words: int, n_texts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             columns = [texts_as_bytes(x) for x in batch.columns[-n_texts:]]
             number = {text: i for i, text in enumerate(dict.fromkeys(x for column in columns for x in column))}
             sketches = [sketch(x, k).copy() for x in shingle_sets(list(number), words, fold_case=False)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbill.llm.components import connected_components
-from meterbill.llm.shared import durable, mix, shingle_sets, texts_as_bytes
+from meterbill.llm.shared import durable, in_slices, mix, shingle_sets, texts_as_bytes
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _U = np.uint64
@@ -57,7 +57,7 @@ def least_matches(n: int, similarity: float, miss: float) -> int:
 
 def _sketches(words: int, n_hashes: int, band_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = texts_as_bytes(batch.column(1))
             rows = []
             for text, found in zip(texts, shingle_sets(texts, words, fold_case=True), strict=True):
@@ -83,7 +83,7 @@ def _may_be_similar(similarity: float, miss: float, step: int) -> Callable[[Iter
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             if batch.num_rows:
                 left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8).reshape(batch.num_rows, -1) for i in (2, 3))
                 alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
@@ -97,7 +97,7 @@ def _may_be_similar(similarity: float, miss: float, step: int) -> Callable[[Iter
 
 def _full_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [x.tobytes() for x in shingle_sets(texts_as_bytes(batch.column(1)), words, fold_case=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc", "shingles"])
 
@@ -117,7 +117,7 @@ def _similar(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         return 100 * common >= percent * (len(both) - common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             keep = [linked(x.as_py(), y.as_py()) for x, y in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(keep, pa.bool_())) for i in (0, 1)], ["a", "b"])
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbill.llm.shared import texts_as_bytes
+from meterbill.llm.shared import in_slices, texts_as_bytes
 from meterbill.llm.tokens import word_tokenizer
 
 #: Documents packed together. More of them leave less padding and take more memory.
@@ -71,7 +71,7 @@ def _pieces(tokenizer_path: str, end_id: int, capacity: int) -> Callable[[Iterat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = word_tokenizer(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         names = ("row", "start", "length", "ids_crc32", "doc_tokens")
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for i, ids in enumerate(tokenizer.encode(texts_as_bytes(batch.column(1)))):
                 ids += end

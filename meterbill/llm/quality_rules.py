@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbill.llm.shared import in_slices
+
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -96,7 +98,7 @@ def base_failed(n_words: int, n_repeat_words: int) -> bool:
 
 def _judge(most_lost: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for value in batch.column(1):
                 text = value.as_py() or ""
@@ -127,7 +129,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def _clean(text_at: int, most_lost: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts, keep = [], []
             for value in batch.column(text_at):
                 text = value.as_py() or ""

@@ -130,3 +130,10 @@ def shingle_sets(texts: list[bytes], words: int, fold_case: bool) -> Iterator[np
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it; works in every task, for shared or object storage."""
     return fs.FileSystem.from_uri(uri)
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task's Python values stay few however large Spark's batches are."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)

@@ -11,7 +11,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbill.llm.shared import SLAB_BYTES, RollingHash, durable, slabs, texts_as_bytes
+from meterbill.llm.shared import SLAB_BYTES, RollingHash, durable, in_slices, slabs, texts_as_bytes
 from meterbill.llm.suffix_array import suffix_array
 
 #: Bytes of an anchor: windows that share their anchor are compared. Half of the shortest window, or less.
@@ -71,7 +71,7 @@ def sections(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray,
 
 def _find_sections(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for first, text, start, count, anchor, content in sections(texts_as_bytes(batch.column(2)), length):
                 keys = [batch.column(i).take(pa.array(first + text)) for i in (0, 1)]
                 numbers = [pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))]
@@ -140,7 +140,7 @@ _RUNS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted sections of each text."""
-    for batch in batches:
+    for batch in in_slices(batches):
         for text, wanted in zip(texts_as_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True):
             rows = [(x["bucket"], x["content"], text[x["start"] : x["end"]]) for x in wanted]
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["bucket", "content", "part"])
@@ -156,7 +156,7 @@ def _sort_buckets(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
+        for batch in in_slices(batches):
             for row in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 if size > SLAB_BYTES and row[0] != rows[-1][0]:
                     yield found(rows)
@@ -171,7 +171,7 @@ def _sort_buckets(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 def _window_hashes(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for bucket, content, part in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 hashes = RollingHash(np.frombuffer(part, dtype=np.uint8)).windows(length).view(np.int64)
                 n = len(hashes)
@@ -243,7 +243,7 @@ def split_text(text: bytes, spans: list[dict[str, int]] | None) -> tuple[bytes,
 
 
 def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = []
         for text, spans in zip(texts_as_bytes(batch.column(1)), batch.column(2).to_pylist(), strict=True):
             kept, removed, gaps = split_text(text, spans)
@@ -277,7 +277,7 @@ def measure_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = [split_text(text, spans)[0].decode("utf-8", "ignore") if spans else None for text, spans in zip(texts_as_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True)]
         changed = pa.array([x is not None for x in texts], pa.bool_())
         text = pa.compute.if_else(changed, pa.array(texts, batch.schema.field(0).type), batch.column(0))

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from meterbill.llm.shared import slabs
 
-#: Words, and stems, that a worker keeps before it starts anew; this bounds its memory.
-MOST_WORDS = 800_000
+#: Words, and words without case and marks, that a worker keeps before it starts anew; this bounds its memory.
+MOST_WORDS, MOST_STEMS = 300_000, 500_000
 
 # Lower-case Latin letters, then ASCII marks but for the apostrophe, which can belong to a word's end.
 _STEM = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)\Z")
@@ -58,7 +58,7 @@ class WordTokenizer:
         return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self._stems) > MOST_WORDS:
+        if len(self._stems) > MOST_STEMS:
             self._stems.clear()
         stems, parts, others = self._stems, [], []
         for word in words:
