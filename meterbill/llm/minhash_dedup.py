@@ -124,6 +124,13 @@ def _similar(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
+def _labelled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Add ``label``, the component of each bucket's member so far; a document without links is its own."""
+    if labels is None:
+        return buckets.withColumn("label", F.col("doc"))
+    return buckets.join(labels, buckets["doc"] == labels["node"], "left").select("doc", "bucket", F.coalesce("component", "doc").alias("label"))
+
+
 def _candidates(buckets: DataFrame, labels: DataFrame | None, attempt: int) -> DataFrame:
     """Pairs of documents that share a bucket and aren't known to be connected.
 
@@ -132,10 +139,7 @@ def _candidates(buckets: DataFrame, labels: DataFrame | None, attempt: int) -> D
     with members, not with their square. The hash that picks a component's
     document changes with ``attempt``.
     """
-    if labels is not None:
-        buckets = buckets.join(labels, buckets["doc"] == labels["node"], "left").withColumn("label", F.coalesce("component", "doc"))
-    else:
-        buckets = buckets.withColumn("label", F.col("doc"))
+    buckets = _labelled(buckets, labels)
     of = F.struct("label", F.xxhash64(F.lit(attempt), "doc").alias("order"), "doc")
     ends = buckets.groupBy("bucket").agg(F.min(of).alias("low"), F.max(of).alias("high")).where("low.label != high.label")
     ends = durable(ends, "bucket-ends")
@@ -143,6 +147,65 @@ def _candidates(buckets: DataFrame, labels: DataFrame | None, attempt: int) -> D
     return pairs.select(F.least("doc", "other.doc").alias("a"), F.greatest("doc", "other.doc").alias("b")).distinct()
 
 
+def _single_shingles(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each shingle of each text; ``part`` tells apart different texts with one id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 100):
+            sets = list(shingle_sets(texts_as_bytes(batch.column(2)), words, fold_case=True))
+            sizes = np.array([len(x) for x in sets], dtype=np.int64)
+            parts = np.array([x.sum(dtype=np.uint64) for x in sets], dtype=np.uint64).view(np.int64)
+            row = np.repeat(np.arange(len(sets)), sizes)
+            shingles = np.concatenate([*sets, np.zeros(0, dtype=np.uint64)]).view(np.int64)
+            arrays = [*(batch.column(i).take(pa.array(row)) for i in (0, 1)), *(pa.array(x) for x in (sizes[row], parts[row], shingles))]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc", "label", "size", "part", "shingle"])
+
+    return run
+
+
+def _remaining_candidates(texts: DataFrame, buckets: DataFrame, labels: DataFrame | None, similarity: float, words: int) -> DataFrame:
+    """All pairs that may be similar among the documents of buckets that hold several components.
+
+    Shingles are put in one order, rare ones first. Two similar sets have their
+    first common shingle so early in both that enough others can follow, so only
+    documents that share such an early shingle are paired. In the shorter of the
+    two sets it comes earlier still. What many documents have in common comes last,
+    and pairs none of them unless little else is in their texts.
+
+    A shingle's most frequent component is not paired with itself, so a large group
+    of linked documents costs no more than its size.
+    """
+    percent = round(similarity * 100)
+    kind = texts.schema["doc"].dataType.simpleString()
+    members = durable(_labelled(buckets, labels), "members")
+    several = durable(members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket"), "open-buckets")
+    several = durable(members.join(several, "bucket", "left_semi").select("doc", "label").distinct(), "open-documents")
+    rows = texts.join(several, "doc").select("doc", "label", "text")
+    rows = durable(rows.mapInArrow(_single_shingles(words), f"doc {kind}, label {kind}, size long, part long, shingle long"), "shingles")
+
+    # A shingle that one document has comes before all others and pairs nothing, so it only counts.
+    common = durable(rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "common-shingles")
+    ordered = rows.join(common, "shingle").groupBy("doc", "label", "size", "part").agg(F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("common"))
+    early = ordered.select("doc", "label", "size", (F.col("size") - F.size("common")).alias("own"), F.posexplode("common").alias("place", "of"))
+    early = early.select("doc", "label", "size", F.col("of.shingle").alias("shingle"), (F.col("size") - F.col("own") - F.col("place")).alias("left"))
+    early = durable(early.where(F.col("left") * 100 >= F.col("size") * percent), "early-shingles")
+
+    held = early.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle")
+    held = durable(held.agg(F.max(F.struct("n", "label")).alias("most"), F.count("*").alias("labels")).where("labels > 1").select("shingle", F.col("most.label").alias("main")), "early-labels")
+    early = durable(early.join(held, "shingle"), "early-shingles")
+    one, two = (early.select("shingle", "main", *(F.col(x).alias(f"{x}_{side}") for x in ("doc", "label", "size", "left"))) for side in "ab")
+    one, two = one.where("label_a != main").drop("main"), two.drop("main")
+    enough = F.least("left_a", "left_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    pairs = None
+    for short, long in ("ab", "ba"):
+        first = F.col(f"left_{short}") * (100 + percent) >= F.col(f"size_{short}") * 2 * percent
+        a, b = (one.where(first), two) if short == "a" else (one, two.where(first))
+        some = a.join(b, "shingle").where((F.col("label_a") != F.col("label_b")) & (F.col(f"size_{short}") <= F.col(f"size_{long}")) & enough)
+        some = some.select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
+        pairs = some if pairs is None else pairs.union(some)
+    return pairs.distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -167,6 +230,8 @@ def near_duplicate_groups(
     4. Pairs that are left are verified on their full shingle sets.
     5. Links are joined into components. Buckets that still hold several
        components are tried again with other pairs, until no new link is found.
+    6. Documents of buckets that hold several components even then are paired by
+       their rarest shingles, which misses no similar pair, and go through 3 and 4.
 
     Returns ``<id_column>, n_shingles, component_id, kept``: one row per input row,
     the size of its shingle set, the smallest id that it is connected with, and
@@ -186,32 +251,38 @@ def near_duplicate_groups(
     busy = durable(buckets.select("doc").distinct(), "bucketed")
     short = durable(firsts.join(busy, "doc", "left_semi").select("doc", "sketch").dropDuplicates(["doc"]), "short")
 
-    tried, links, labels, sets, attempt = None, None, None, None, 0
+    tried, links, labels, sets, attempt, last = None, None, None, None, 0, False
     while True:
-        pairs = _candidates(buckets, labels, attempt)
+        if last:
+            pairs = _remaining_candidates(texts, buckets, labels, similarity, words)
+        else:
+            pairs = _candidates(buckets, labels, attempt)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         one, two = (short.select(F.col("doc").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
         pairs = durable(pairs, "pairs")
         hopeful = pairs.join(one, "a").join(two, "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(_may_be_similar(similarity, miss, 32), f"a {kind}, b {kind}")
         hopeful = durable(hopeful, "hopeful")
-        if hopeful.isEmpty():
-            break
-        # Sets are read again from the texts for the few documents that need them.
-        wanted = hopeful.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        if sets is not None:
-            wanted = wanted.join(sets, "doc", "left_anti")
-        wanted = durable(wanted, "wanted")
-        if not wanted.isEmpty():
-            more = durable(texts.join(wanted, "doc", "left_semi").mapInArrow(_full_sets(words), f"doc {kind}, shingles binary"), "sets")
-            sets = more if sets is None else sets.union(more)
-        one, two = (sets.select(F.col("doc").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-        found = durable(hopeful.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(_similar(similarity), f"a {kind}, b {kind}"), "found")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
+        found = None
+        if not hopeful.isEmpty():
+            # Sets are read again from the texts for the few documents that need them.
+            wanted = hopeful.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+            if sets is not None:
+                wanted = wanted.join(sets, "doc", "left_anti")
+            wanted = durable(wanted, "wanted")
+            if not wanted.isEmpty():
+                more = durable(texts.join(wanted, "doc", "left_semi").mapInArrow(_full_sets(words), f"doc {kind}, shingles binary"), "sets")
+                sets = more if sets is None else sets.union(more)
+            one, two = (sets.select(F.col("doc").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+            found = durable(hopeful.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(_similar(similarity), f"a {kind}, b {kind}"), "found")
         tried = pairs if tried is None else tried.union(pairs)
-        labels, attempt = durable(connected_components(links), "components"), attempt + 1
+        new = found is not None and not found.isEmpty()
+        if new:
+            links = found if links is None else links.union(found)
+            labels, attempt = durable(connected_components(links), "components"), attempt + 1
+        if last:
+            break
+        last = not new
 
     rows = sketches.select("doc", "n_shingles", "content").join(classes, "content", "left")
     if labels is None:

@@ -1,16 +1,20 @@
 """Text operators on Spark against brute force, with null, empty, short and repeated rows and clashing column names."""
 
 import hashlib
+import itertools
 import os
+import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterbill.llm import chat_format, fingerprints, minhash_dedup, packing, piece_lattice, quality_rules, sharding, suffix_dedup, token_files, warc_bundles
+from meterbill.llm.shared import shingle_sets
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 PIECES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -71,6 +75,25 @@ def test_near_duplicate_groups(docs):
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 5, 6, 7, 9, 10]
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    # Made up: texts that share a template and so are almost alike, and among them pairs that are.
+    rng, texts = random.Random(5), {}
+    template = " ".join(f"common{i}" for i in range(84))
+    ids = rng.sample(range(10_000), 600)
+    for i, (one, two) in enumerate(zip(ids[::2], ids[1::2], strict=True)):
+        shared = " ".join(f"pair{i}x{j}" for j in range(6 if i % 2 else 0))
+        texts |= {d: f"{template} {shared} " + " ".join(f"own{d}x{j}" for j in range(10 if i % 2 else 16)) for d in (one, two)}
+    sets = dict(zip(texts, shingle_sets([x.encode() for x in texts.values()], 5, fold_case=True), strict=True))
+    group = {d: d for d in texts}
+    for a, b in itertools.combinations(sorted(texts), 2):
+        common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        if 4 * common >= 3 * (len(sets[a]) + len(sets[b]) - common):
+            group[b] = group[a]
+    assert len(set(group.values())) == 450
+    rows = minhash_dedup.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == group
+
+
 def test_quality_verdicts(docs):
     rows = quality_rules.judge_documents(docs).collect()
     assert len(rows) == len(TEXTS) and {r.doc_id for r in rows if r.kept} == {4}  # the only one where sentences end
