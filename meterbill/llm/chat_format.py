@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 #: A template renders (role, text) turns; with ``open_end`` it stops where the last turn's text does.
 Template = Callable[[list[tuple[str, str]], bool], str]
 
-#: Turns rendered in front of a new one. A longer history is shortened to this once that proves to change nothing.
+#: Turns rendered in front of a new one by a local template, to which a longer history makes no difference.
 CONTEXT_TURNS = 8
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -38,16 +38,17 @@ def marked_turns(turns: list[tuple[str, str]], open_end: bool = False) -> str:
 class TurnLocator:
     """Finds each turn's span by rendering the conversation with one turn more and comparing with the output before."""
 
-    def __init__(self, template: Template) -> None:
-        self._template, self._turns, self._output, self._local = template, [], template([], False), True
+    def __init__(self, template: Template, local: bool = False) -> None:
+        self._template, self._turns, self._output, self._local = template, [], template([], False), local
 
     def add(self, role: str, text: str) -> tuple[str, int, int] | None:
         """What the turn adds to the output, and where its text starts and ends in that.
 
-        None if the template changes what it rendered for the turns before. To keep
-        the work for a turn constant, the history is cut to its last turns when that
-        gives the same span; a template for which it once doesn't gets the whole
-        history from then on.
+        None if the template changes what it rendered for the turns before. Only the
+        whole history shows that, so every turn is rendered with it. For a template
+        declared ``local`` the history is cut to its last turns, which keeps the work
+        for a turn constant; one for which that once gives another span gets the
+        whole history from then on.
         """
         found = self._span(self._turns, self._output, role, text)
         self._turns.append((role, text))
@@ -76,14 +77,14 @@ class TurnLocator:
 SPANS = "number long, role string, piece string, text_start long, text_end long, in_loss boolean, rewrites_history boolean"
 
 
-def _format(template: Template, loss_roles: frozenset[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _format(template: Template, local: bool, loss_roles: frozenset[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, locator, number = object(), None, 0
         for batch in batches:
             rows = []
             for conversation, role, text in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 if conversation != now:
-                    now, locator, number = conversation, TurnLocator(template), 0
+                    now, locator, number = conversation, TurnLocator(template, local), 0
                 found = locator.add(role, text)
                 rows.append((number, role, *(found or (None, None, None)), found is not None and role in loss_roles, found is None))
                 number += 1
@@ -102,6 +103,7 @@ def format_conversations(
     turn_column: str = "turn",
     role_column: str = "role",
     text_column: str = "text",
+    local: bool = False,
 ) -> DataFrame:
     """Render conversations turn by turn: one row per turn, in order, in a conversation's partition.
 
@@ -111,7 +113,10 @@ def format_conversations(
     changes earlier output at a turn, that turn has no piece and
     ``rewrites_history`` is set.
 
-    Tasks hold a few turns at a time, however long a conversation is. Null roles and
+    Set ``local`` if what the template renders for a turn never depends on turns far
+    before it and never changes them, as with the default template. Tasks then hold
+    a few turns at a time, however long a conversation is; otherwise they hold a
+    conversation, and render all of it for each of its turns. Null roles and
     texts are empty; a null turn number comes first; turns with equal numbers are
     ordered by role (user, system and tool before assistant) and text. Rows without
     a conversation id make up one conversation. Other columns are ignored.
@@ -124,7 +129,7 @@ def format_conversations(
     )
     kind = rows.schema["conversation"].dataType.simpleString()
     ordered = rows.repartition("conversation").sortWithinPartitions("conversation", "turn", F.desc("role"), "text").drop("turn")
-    return ordered.mapInArrow(_format(template, frozenset(loss_roles)), f"conversation {kind}, {SPANS}")
+    return ordered.mapInArrow(_format(template, local or template is marked_turns, frozenset(loss_roles)), f"conversation {kind}, {SPANS}")
 
 
 DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"

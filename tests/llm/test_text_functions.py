@@ -124,6 +124,20 @@ def test_a_template_that_rewrites_history_is_found():
     assert locator.add("user", "one") is not None and locator.add("assistant", "two") is None
 
 
+def test_history_rewritten_late_in_a_long_conversation_is_found():
+    # Made-up turns; the template puts the system prompt into the last user message.
+    def prompt_in_last_question(turns, open_end=False):
+        last = max((i for i, (role, _) in enumerate(turns) if role == "user"), default=-1)
+        prompt = "".join(text for role, text in turns if role == "system")
+        whole = "".join(f"[{prompt if i == last else ''}{text}]" for i, (role, text) in enumerate(turns) if role != "system")
+        return whole[:-1] if open_end and whole else whole
+
+    locator = chat_format.TurnLocator(prompt_in_last_question)
+    locator.add("system", "Be brief.")
+    found = [locator.add(("user", "assistant")[i % 2], f"turn {i}") for i in range(60)]
+    assert [x is None for x in found] == [i % 2 == 0 and i > 0 for i in range(60)]
+
+
 def test_fingerprints_merge_and_estimate():
     hashes = np.random.default_rng(1).integers(0, 2**64, 6000, dtype=np.uint64)
     a, b = np.sort(hashes[:4000]), np.sort(hashes[2000:])
