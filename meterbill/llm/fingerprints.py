@@ -48,6 +48,11 @@ def from_text(text: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(text), dtype=">u8").astype(np.uint64)
 
 
+def _result_names(texts: list[str]) -> list[str]:
+    others = texts[1:]
+    return [*(f"{x}_fingerprint" for x in texts), *(f"{x}_resemblance" for x in others), *(f"{x}_containment" for x in others), *(f"{x}_n_shingles" for x in texts)]
+
+
 def _compare(k: int, words: int, n_texts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -57,8 +62,10 @@ def _compare(k: int, words: int, n_texts: int) -> Callable[[Iterator[pa.RecordBa
             of = [[sketches[number[x]] for x in column] for column in columns]
             prints = [pa.array([to_text(x) for x in column], pa.string()) for column in of]
             alike = [pa.array([resemblance(a, b, k) for a, b in zip(of[0], column, strict=True)], pa.float64()) for column in of[1:]]
-            names = [*batch.schema.names[:-n_texts], *(f"fingerprint_{i}" for i in range(n_texts)), *(f"resemblance_{i}" for i in range(1, n_texts))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-n_texts], *prints, *alike], names)
+            within = [pa.array([containment(a, b, k) for a, b in zip(of[0], column, strict=True)], pa.float64()) for column in of[1:]]
+            counts = [pa.array([n_shingles(x, k) for x in column], pa.float64()) for column in of]
+            names = [*batch.schema.names[:-n_texts], *_result_names([str(i) for i in range(n_texts)])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-n_texts], *prints, *alike, *within, *counts], names)
 
     return run
 
@@ -67,14 +74,30 @@ def fingerprint_texts(rows: DataFrame, text_columns: list[str], k: int = 128, wo
     """Fingerprint the texts in some columns and estimate how alike the first is to the others.
 
     Replaces each column by ``<column>_fingerprint``, the ``k`` smallest hashes of its
-    distinct ``words``-word shingles in base64, and adds ``<column>_resemblance``
-    to the first text for the others. Equal texts have equal fingerprints. Null and
+    distinct ``words``-word shingles in base64, and adds ``<column>_n_shingles``, their
+    estimated number. For the texts after the first it also adds ``<column>_resemblance``
+    to the first and ``<column>_containment``, the part of the first that they hold. Equal texts have equal fingerprints. Null and
     wordless texts have an empty one, and are alike. Other columns stay.
     """
     others = [x for x in rows.columns if x not in text_columns]
     plain = rows.select(*(F.col(x).alias(f"column_{i}") for i, x in enumerate(others)), *(F.col(x).alias(f"text_{i}") for i, x in enumerate(text_columns)))
     kinds = [f"column_{i} {rows.schema[x].dataType.simpleString()}" for i, x in enumerate(others)]
     n = len(text_columns)
-    kinds += [f"fingerprint_{i} string" for i in range(n)] + [f"resemblance_{i} double" for i in range(1, n)]
-    names = [*others, *(f"{x}_fingerprint" for x in text_columns), *(f"{x}_resemblance" for x in text_columns[1:])]
+    kinds += [f"`{x}` {'string' if x.endswith('_fingerprint') else 'double'}" for x in _result_names([str(i) for i in range(n)])]
+    names = [*others, *_result_names(text_columns)]
     return plain.mapInArrow(_compare(k, words, n), ", ".join(kinds)).toDF(*names)
+
+
+def merge_fingerprints(rows: DataFrame, id_columns: list[str], fingerprint_column: str, k: int = 128) -> DataFrame:
+    """One fingerprint for each id, of the union of its rows' shingles, such as those of a document's parts.
+
+    ``k`` is the one that the fingerprints were made with. Shingles that span two
+    parts are in neither, so parts should overlap by one word less than a shingle has.
+    """
+    data = F.unbase64(fingerprint_column)
+    places = F.sequence(F.lit(0), F.coalesce(F.length(data) / 8, F.lit(0)).cast("int"))
+    hashes = F.filter(F.transform(places, lambda i: F.substring(data, i * 8 + 1, F.lit(8))), lambda x: F.length(x) == 8)
+    single = rows.select(*id_columns, F.explode_outer(hashes).alias("one_hash"))
+    least = F.slice(F.array_sort(F.collect_set("one_hash")), 1, k)
+    joined = F.regexp_replace(F.base64(F.unhex(F.array_join(F.transform(least, F.hex), ""))), "\\s", "")  # Spark may break lines
+    return single.groupBy(*id_columns).agg(joined.alias(fingerprint_column))

@@ -145,6 +145,16 @@ def test_fingerprints_of_equal_texts(docs):
     assert len(rows) == len(TEXTS) and all(r.text_fingerprint == r.copy_fingerprint and r.copy_resemblance == 1 and r.other_resemblance == 0 for r in rows)
 
 
+def test_fingerprints_of_parts_and_wholes(spark):
+    words = [f"word{i}" for i in range(300)]
+    whole, first, second = " ".join(words), " ".join(words[:154]), " ".join(words[150:])  # parts overlap by four words
+    rows = spark.createDataFrame([(1, first, whole), (1, second, whole), (2, None, None)], "doc_id long, part string, whole string")
+    found = fingerprints.fingerprint_texts(rows, ["part", "whole"])
+    assert all(r.whole_containment == pytest.approx(1, abs=0.25) and r.whole_n_shingles == pytest.approx(296 if r.doc_id == 1 else 0, rel=0.3) for r in found.collect())
+    merged = {r.doc_id: r.part_fingerprint for r in fingerprints.merge_fingerprints(found, ["doc_id"], "part_fingerprint").collect()}
+    assert merged == {r.doc_id: r.whole_fingerprint for r in found.collect()}
+
+
 def test_pieces_equal_the_library(spark, docs):
     pieces, library = piece_lattice.read_pieces(spark, PIECES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
     texts = spark.createDataFrame([(1, "Hello  wörld\n\tagain 漢字 🙂 "), (2, ""), (3, None), (4, "a" * 40 + " internationalization")], "doc_id long, text string")
