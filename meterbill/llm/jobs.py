@@ -12,6 +12,7 @@ from meterbill.llm.packing import pack_documents
 from meterbill.llm.piece_lattice import encode_documents, joins_by_merges, read_pieces
 from meterbill.llm.quality_rules import judge_documents
 from meterbill.llm.sharding import shard_documents
+from meterbill.llm.source_audit import compare_sources
 from meterbill.llm.suffix_dedup import measure_repeats
 from meterbill.llm.token_files import read_token_index, write_tokens
 from meterbill.llm.warc_bundles import read_archives, write_archives
@@ -62,3 +63,8 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables: str) -> DataFrame:
     """Write all pages to WARC bundles, repeated payloads as revisits, and list the records read back from them."""
     return read_archives(write_archives(spark.read.parquet(f"{tables}/pages.parquet")))
+
+
+def document_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How the sources of all documents differ in their words, and which words are typical of each."""
+    return compare_sources(spark.read.parquet(f"{tables}/documents.parquet"))
