@@ -16,6 +16,7 @@ from meterbill.llm.source_audit import compare_sources
 from meterbill.llm.suffix_dedup import measure_repeats
 from meterbill.llm.token_files import read_token_index, write_tokens
 from meterbill.llm.warc_bundles import read_archives, write_archives
+from meterbill.llm.window_dedup import keep_first_occurrences
 
 
 def word_vocabulary() -> str:
@@ -68,3 +69,9 @@ def page_archives(spark: SparkSession, tables: str) -> DataFrame:
 def document_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How the sources of all documents differ in their words, and which words are typical of each."""
     return compare_sources(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def document_first_occurrences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents without passages of 13 words or more that an earlier document has; digests of what is left."""
+    kept = keep_first_occurrences(spark.read.parquet(f"{tables}/documents.parquet"), length=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
