@@ -152,8 +152,8 @@ def repeated_words(docs: DataFrame, id_column: str, text_column: str, length: in
     """``doc, tag, spans``: ranges of words that windows cover which a document before has too."""
     texts = docs.select(*_document_key(id_column, text_column), F.col(text_column).alias("text"))
     sketch = sketch_repeats(texts.select("text"), length, counters)
-    found = texts.mapInArrow(_repeated_sections(length, counters, sketch), f"doc long, tag long, start int, {SECTION}, windows array<long>")
-    every = durable(found, "sections")
+    # Sections are found twice, which takes less than keeping them with all their windows.
+    every = texts.mapInArrow(_repeated_sections(length, counters, sketch), f"doc long, tag long, start int, {SECTION}, windows array<long>")
 
     # Equal sections are counted once, so copies don't multiply the windows to group.
     variants = durable(every.groupBy("probe", "content").agg(F.min("doc").alias("first"), F.min("windows").alias("windows")), "variants")
