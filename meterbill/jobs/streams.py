@@ -27,7 +27,7 @@ def usage_incremental_load(spark: SparkSession, tables: str, watermark: str = X.
 
 def _ingested(spark: SparkSession, tables: str, purpose: str) -> UsageStream:
     stream = UsageStream(spark, new_work_dir(spark, purpose))
-    # A stream lists a folder's files. The pattern finds the table as one file and as a folder of part files.
+    # A stream lists folders; a path pattern finds the table as one file, too.
     stream.run(f"{tables.rstrip('/')}/usages.parque[t]")
     return stream
 

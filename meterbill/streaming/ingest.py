@@ -20,6 +20,7 @@ from meterbill.functions import money as M
 from meterbill.operators.current import billable
 from meterbill.plans import sinks
 from meterbill.plans.current_store import CurrentUsage
+from meterbill.sources.tables import refuse_absent, with_stand_ins
 
 MONTH = ["vc_year", "vc_month"]
 
@@ -83,12 +84,18 @@ class UsageStream:
         touched = self.current.merge(batch, batch=f"b{batch_id}")
         self._refresh(touched)
 
-    def run(self, source_dir: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> None:
-        """Read every file of ``source_dir`` not yet taken and stop; a later call resumes."""
-        reader = self.spark.readStream.schema(S.USAGE).option("pathGlobFilter", pattern)
+    def run(self, source_dir: str, pattern: str | None = None, files_per_batch: int | None = None) -> None:
+        """Read every file of ``source_dir`` not yet taken and stop; a later call resumes.
+
+        All files are taken that reading the folder as a table takes, whatever their
+        names; ``pattern`` restricts them. A file that lacks a usage column stops the stream.
+        """
+        reader = self.spark.readStream.schema(with_stand_ins(S.USAGE))
+        if pattern:
+            reader = reader.option("pathGlobFilter", pattern)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        stream = reader.parquet(source_dir).select(*S.USAGE_COLUMNS)
+        stream = refuse_absent(reader.parquet(source_dir).select(*S.USAGE_COLUMNS), "usages")
         query = (
             stream.writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
