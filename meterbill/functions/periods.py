@@ -19,6 +19,12 @@ def next_month(year: int, month: int) -> tuple[int, int]:
     return (year + 1, 1) if month == 12 else (year, month + 1)
 
 
+def months_before(year: int, month: int, n: int) -> tuple[int, int]:
+    """The calendar month ``n`` months earlier."""
+    index = year * 12 + month - 1 - n
+    return index // 12, index % 12 + 1
+
+
 def ntz_literal(moment: datetime) -> Column:
     """A timestamp_ntz literal; Parquet scans receive it as a pushed filter."""
     return F.expr(f"TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S}'")

@@ -66,7 +66,7 @@ def bill_one_client_atomic(
 ) -> DataFrame:
     """One client's month, all or nothing: skipped (flag true) or kept partial on a missing price.
 
-    The client's rows are published together by the store's staged commit.
+    The client's rows of all four tables become visible at once.
     """
     policy = Policy.SKIP_CLIENT if all_or_nothing else Policy.KEEP_PARTIAL
     return _run(spark, tables, policy, "bill_one_client_atomic", clients=[client_id])
@@ -249,12 +249,8 @@ def bill_publish_run(spark: SparkSession, tables: str, year: int = X.YEAR, month
     run_month(spark, usages(spark, tables), store_root, year, month, Policy.SKIP_CLIENT)
     store = BillStore(spark, store_root)
     counts = None
-    for t in ("bill_total", "bill_subtotal", "bill_item", "log_missing_prices"):
-        c = store.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+    for t, rows in store.read_all().items():
+        c = rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
-    runs = store.runs()
-    committed = [] if runs is None else runs.where(F.col("state") == "committed").select("run_id").collect()
-    return counts.withColumns(
-        {"run_id": F.lit(committed[0].run_id if committed else None).cast("string"),
-         "published": F.lit(bool(committed))}
-    )
+    run = store.runs().first()
+    return counts.withColumns({"run_id": F.lit(run and run.run).cast("string"), "published": F.lit(run is not None)})

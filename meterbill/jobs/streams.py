@@ -20,7 +20,7 @@ def usage_incremental_load(spark: SparkSession, tables: str, watermark: str = X.
     raw = usages(spark, tables)
     root = new_work_dir(spark, "usage_incremental_load")
     store = CurrentUsage(spark, root)
-    store.merge(raw.where(F.col("loaded_at") <= F.expr(f"TIMESTAMP_NTZ '{watermark}'")), batch="initial")
+    store.merge(raw.where(F.col("loaded_at") <= F.expr(f"TIMESTAMP_NTZ '{watermark}'")))
     incremental_load(spark, root, raw)
     return store.read().select(*S.USAGE_COLUMNS)
 

@@ -92,6 +92,13 @@ def counted_usage_month(raw: DataFrame, year: int, month: int, clients: DataFram
     return billable(dedup_latest(versions)).where(P.in_month(year, month))
 
 
+def counted_usage_between(raw: DataFrame, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
+    """Counted usage of the calendar months ``first`` to ``last`` (year, month), choosing versions as ``counted_usage_month`` does."""
+    inside = (F.col("u_date") >= P.ntz_literal(P.month_start(*first))) & (F.col("u_date") < P.ntz_literal(P.month_start(*P.next_month(*last))))
+    versions = raw.join(raw.where(inside).select("id"), "id", "left_semi")
+    return billable(dedup_latest(versions)).where(inside)
+
+
 def quarantine_reasons(raw: DataFrame, earliest: str = "2000-01-01") -> DataFrame:
     """Every stored row occurrence with ``reason``: NULL when valid, else the first that applies.
 

@@ -8,16 +8,13 @@ versions are rewritten.  A correction can move an id to another month; both
 months are rewritten.  Months that end up empty are emptied explicitly.
 
 The merge is idempotent: applying a load again gives the same table, since
-its rows are then already stored.  That is what makes restarts safe, for
-batch loads and for streaming micro-batches replayed after a failure.
-Applied loads are recorded with the greatest ``loaded_at`` they held.
+its rows are then already stored.  The months that a load changes and the
+greatest ``loaded_at`` applied are recorded together (see
+``plans.period_tables``), so a stop at any point neither loses nor doubles a load.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,62 +22,47 @@ from pyspark.sql import types as T
 from meterbill import schema as S
 from meterbill.functions import periods as P
 from meterbill.operators.current import latest_versions
-from meterbill.plans import sinks
+from meterbill.plans.period_tables import PeriodTables, StoredTable
+from meterbill.session import new_work_dir
 
-STORED = T.StructType(list(S.USAGE.fields) + [T.StructField("vc_year", S.PERIOD), T.StructField("vc_month", S.PERIOD)])
-#: As stored: ambiguous ids have a flag, and usage without a date lies in year 0, month 0, which can be replaced like any other.
+STORED = T.StructType([*S.USAGE.fields, T.StructField("vc_year", S.PERIOD), T.StructField("vc_month", S.PERIOD)])
+#: As stored: ambiguous ids have a flag, and usage without a date lies in year 0, month 0.
 _KEPT = T.StructType([*S.USAGE.fields, T.StructField("conflict", T.BooleanType()), *STORED.fields[-2:]])
-_LOADS = "batch string, max_loaded_at timestamp_ntz, rows long"
 
 
 class CurrentUsage:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.path = f"{self.root}/usage"
-
-    def _kept(self) -> DataFrame:
-        return sinks.read_partitioned_or_empty(self.spark, self.path, _KEPT)
+        self.tables = PeriodTables(spark, root, {"usage": StoredTable("usage", _KEPT, ("vc_year", "vc_month"))})
 
     def read(self) -> DataFrame:
         """The current row of every unambiguous id."""
-        rows = self._kept().where("not conflict").select(*STORED.fieldNames())
+        rows = self.tables.read("usage").where("not conflict").select(*STORED.fieldNames())
         undated = rows.where("vc_year = 0").withColumns({c: F.lit(None).cast(S.PERIOD) for c in S.USAGE_PERIOD})
         return rows.where("vc_year > 0").union(undated)  # a plain column, so that a month's filter still picks its partition
 
-    def loads(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOADS).json(f"{self.root}/_loads")
-        except AnalysisException:
-            return None
-
-    def applied_watermark(self):
+    def applied_watermark(self) -> str | None:
         """The greatest loaded_at of every load applied so far (None before the first)."""
-        loads = self.loads()
-        return None if loads is None else loads.agg(F.max("max_loaded_at")).first()[0]
+        return self.tables.log().agg(F.max("note")).first()[0]
 
-    def merge(self, rows: DataFrame, batch: str | None = None) -> list[tuple[int, int]]:
+    def merge(self, rows: DataFrame) -> list[tuple[int, int]]:
         """Upsert ``rows`` (raw usage) by id; returns the usage months rewritten, (0, 0) for usage without a date."""
-        batch = batch or uuid.uuid4().hex
-        stage = f"{self.root}/_staging/{batch}-{uuid.uuid4().hex}"
-        rows.select(*S.USAGE_COLUMNS).write.parquet(f"{stage}/rows")
-        new = self.spark.read.schema(S.USAGE).parquet(f"{stage}/rows")
-        stored = self._kept()
-        old = stored.join(new.select("id").distinct(), "id", "left_semi")
+        staged = new_work_dir(self.spark, "usage-load")
+        rows.select(*S.USAGE_COLUMNS).write.parquet(staged)
+        new = self.spark.read.schema(S.USAGE).parquet(staged)
+        stored = self.tables.read("usage")
+        ids = new.select("id").distinct()
+        old = stored.join(ids, "id", "left_semi")
         versions = old.select(*S.USAGE_COLUMNS, "conflict").unionByName(new.withColumn("conflict", F.lit(False)))
         merged = P.with_period_columns(latest_versions(versions)).fillna(0, list(S.USAGE_PERIOD))
         months = old.select("vc_year", "vc_month").unionByName(merged.select("vc_year", "vc_month")).distinct()
-        touched = [(r.vc_year, r.vc_month) for r in months.collect()]
+        touched = sorted((r.vc_year, r.vc_month) for r in months.collect())
         if touched:
-            keep = stored.join(months, list(S.USAGE_PERIOD), "left_semi").select(*_KEPT.fieldNames())
-            keep = keep.join(new.select("id").distinct(), "id", "left_anti")
-            keep.unionByName(merged.select(*_KEPT.fieldNames())).write.parquet(f"{stage}/months")
-            staged = self.spark.read.schema(_KEPT).parquet(f"{stage}/months")
-            sinks.replace_partitions(self.spark, staged, self.path, _KEPT, list(S.USAGE_PERIOD), touched)
-        top = new.agg(F.max("loaded_at").alias("m"), F.count(F.lit(1)).alias("n")).first()
-        self.spark.createDataFrame([(batch, top.m, top.n)], _LOADS).coalesce(1).write.mode("append").json(
-            f"{self.root}/_loads"
-        )
+            in_touched = F.struct(*S.USAGE_PERIOD).isin([F.struct(F.lit(y).alias("vc_year"), F.lit(m).alias("vc_month")) for y, m in touched])
+            keep = stored.where(in_touched).join(ids, "id", "left_anti")
+            run = self.tables.write({"usage": keep.unionByName(merged.select(*keep.columns))})
+            latest = new.agg(F.max("loaded_at").cast("string")).first()[0]
+            self.tables.replace(run, ["usage"], touched, note=max(latest, self.applied_watermark() or latest))
         return touched
 
 
@@ -90,7 +72,7 @@ def incremental_load(spark: SparkSession, store_root: str, raw: DataFrame, water
     applied = store.applied_watermark()
     rows = raw
     if applied is not None:
-        rows = raw.where(F.col("loaded_at") > F.lit(applied))
+        rows = raw.where(F.col("loaded_at") > F.expr(f"TIMESTAMP_NTZ '{applied}'"))
     elif watermark is not None:
         rows = raw.where(F.col("loaded_at") > F.expr(f"TIMESTAMP_NTZ '{watermark}'"))
     store.merge(rows)

@@ -3,21 +3,19 @@
 A rerun replaces exactly its scope (a month, or some client-months) in all
 four tables; ids continue above the stored maximum of each table.  A backfill
 bills month after month in calendar order and, after a stop, resumes at the
-first month without a committed run.
+first month that was not published.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbill import schema as S
 from meterbill.functions import periods as P
 from meterbill.operators import current as CU
-from meterbill.plans.billing import Policy, bill_usage
-from meterbill.plans.runs import publish_run, stored_contents, verify
+from meterbill.plans.billing import Policy, bill_groups, bill_usage, item_groups_by_month
+from meterbill.plans.runs import BILLED, publish_run
 from meterbill.plans.store import BillStore
 
 
@@ -63,7 +61,12 @@ def rebill_late(spark: SparkSession, store: BillStore, raw: DataFrame, watermark
 
     The affected client-months are materialised once; their usage is billed
     together, every month at once, and only they are replaced in the store.
+    A run is noted with the last load it covers, so that repeating a finished
+    one changes nothing.
     """
+    note = f"late usage after {watermark} up to {raw.agg(F.max('loaded_at')).first()[0]}"
+    if not store.runs().where(F.col("note") == note).isEmpty():
+        return None
     scope = late_scope(raw, watermark).checkpoint(eager=True)
     periods = [(r.vc_year, r.vc_month) for r in scope.select("vc_year", "vc_month").distinct().collect()]
     if not periods:
@@ -75,44 +78,23 @@ def rebill_late(spark: SparkSession, store: BillStore, raw: DataFrame, watermark
     versions = raw.join(scoped_ids, "id", "left_semi")
     counted = P.with_period_columns(CU.counted_usage(versions)).join(scope, cols, "left_semi")
     run = bill_usage(counted, policy, materialize=True)
-    return publish_run(store, run, periods, scope)
-
-
-def committed_periods(store: BillStore) -> set[tuple[int, int]]:
-    runs = store.runs()
-    if runs is None:
-        return set()
-    rows = runs.where(F.col("state") == "committed").select("periods").collect()
-    done: set[tuple[int, int]] = set()
-    for r in rows:
-        done.update(tuple(p) for p in json.loads(r.periods))
-    return done
-
-
-def backfill(spark: SparkSession, store: BillStore, raw: DataFrame, policy: Policy = Policy.SKIP_CLIENT) -> str | None:
-    """Bill every month holding counted usage in one run, ids following calendar order.
-
-    Months already committed in the store are skipped, so a restart resumes at
-    the first month not fully written.  The remaining months are billed in
-    one pass (one dedup of usage, one grouping) with ids dense and ordered by
-    month, so every id of a month is below every id of a later month.  They
-    are staged and checked once, then all committed together: one dynamic
-    partition overwrite per table, however many months there are.  A stop
-    during the commit is finished when the store is next opened.
+    return publish_run(store, run, periods, scope, note)
+
+
+def backfill(spark: SparkSession, store: BillStore, raw: DataFrame, policy: Policy = Policy.SKIP_CLIENT) -> list[str]:
+    """Bill every month that holds counted usage, in calendar order, each published before the next.
+
+    A restart resumes at the first month without a published bill. Months after it
+    are billed again, so that every id of a month stays below every id of a later
+    month, also when usage of an early month arrives last. Usage is reduced to item
+    groups once, for all months.  Returns the runs.
     """
-    done = committed_periods(store)
-    current = P.with_period_columns(CU.counted_usage(raw)).checkpoint(eager=True)
-    months = sorted((r.vc_year, r.vc_month) for r in current.select("vc_year", "vc_month").distinct().collect())
-    todo = [m for m in months if m not in done]
-    if not todo:
-        return None
-    first = todo[0]
-    start_idx = first[0] * 12 + first[1]
-    usage = current.where(F.col("vc_year") * 12 + F.col("vc_month") >= F.lit(start_idx))
-    run = bill_usage(usage, policy, materialize=True)
-    contents = stored_contents(run, store.next_ids(), month_ordered=True)
-    run_id = store.stage(contents)
-    verify(store.staged(run_id))
-    store.mark_staged(run_id, todo)
-    store.commit(run_id, todo, record_staged=False)
-    return run_id
+    groups = item_groups_by_month(CU.counted_usage(raw)).checkpoint(eager=True)
+    months = sorted((r.vc_year, r.vc_month) for r in groups.select("vc_year", "vc_month").distinct().collect())
+    done = {(r.year, r.month) for r in store.runs().where(F.col("note") == BILLED).select("year", "month").distinct().collect()}
+    first = next((i for i, month in enumerate(months) if month not in done), len(months))
+    runs = []
+    for year, month in months[first:]:
+        of_month = groups.where((F.col("vc_year") == year) & (F.col("vc_month") == month))
+        runs.append(publish_run(store, bill_groups(of_month, policy), [(year, month)]))
+    return runs

@@ -15,28 +15,21 @@ from meterbill import schema as S
 from meterbill.functions.names import LOCAL
 from meterbill.operators import checks as C
 from meterbill.operators import current as CU
-from meterbill.operators.keys import assign_dense_ids, assign_ids
+from meterbill.operators.keys import assign_ids
 from meterbill.plans.billing import CLIENT_MONTH, SUB_KEYS, BillRun, Policy, bill_usage
-from meterbill.plans.store import BillStore, CheckFailed
+from meterbill.plans.store import BILLS, BillStore, CheckFailed
 
-ITEM_NATURAL = SUB_KEYS + ["type_id", "price"]
+#: Note of a run that billed whole months.
+BILLED = "billed"
 
+ITEM_NATURAL = SUB_KEYS + ["type_id", "price"]
 
-def stored_contents(run: BillRun, next_ids: dict[str, int], month_ordered: bool = False) -> dict[str, DataFrame]:
-    """The run's rows in stored form: new ids, parent links, period columns, price 0 for missing.
 
-    With ``month_ordered`` ids are dense and every id of a month lies below
-    those of later months (for runs covering several months).
-    """
-    if month_ordered:
-        major = ["vc_year", "vc_month"]
-        totals = assign_dense_ids(run.totals, major, CLIENT_MONTH, next_ids["bill_total"])
-        subs = assign_dense_ids(run.subtotals, major, SUB_KEYS, next_ids["bill_subtotal"])
-        items = assign_dense_ids(run.items, major, ITEM_NATURAL, next_ids["bill_item"])
-    else:
-        totals = assign_ids(run.totals, CLIENT_MONTH, next_ids["bill_total"])
-        subs = assign_ids(run.subtotals, SUB_KEYS, next_ids["bill_subtotal"])
-        items = assign_ids(run.items, ITEM_NATURAL, next_ids["bill_item"])
+def stored_contents(run: BillRun, next_ids: dict[str, int]) -> dict[str, DataFrame]:
+    """The run's rows in stored form: new ids, parent links, period columns, price 0 for missing."""
+    totals = assign_ids(run.totals, CLIENT_MONTH, next_ids["bill_total"])
+    subs = assign_ids(run.subtotals, SUB_KEYS, next_ids["bill_subtotal"])
+    items = assign_ids(run.items, ITEM_NATURAL, next_ids["bill_item"])
     total_ids = totals.select(*CLIENT_MONTH, F.col("id").alias("bill_total_id"))
     sub_ids = subs.select(*SUB_KEYS, F.col("id").alias("bill_subtotal_id"))
     period = [F.col("vc_year").alias("bt_year"), F.col("vc_month").alias("bt_month")]
@@ -105,8 +98,9 @@ def merge_client_scope(
         F.col("vc_year").alias("bt_year"), F.col("vc_month").alias("bt_month"), "client_id"
     )
     log_scope = scope.select(F.col("vc_year").alias("u_year"), F.col("vc_month").alias("u_month"), "client_id")
-    old = {t: store.read(t).where(_period_filter(("bt_year", "bt_month"), periods)) for t in ("bill_total", "bill_subtotal", "bill_item")}
-    old_log = store.read("log_missing_prices").where(_period_filter(("u_year", "u_month"), periods))
+    stored = store.read_all()
+    old = {t: stored[t].where(_period_filter(("bt_year", "bt_month"), periods)) for t in BILLS}
+    old_log = stored["log_missing_prices"].where(_period_filter(("u_year", "u_month"), periods))
     gone_totals = old["bill_total"].join(bill_scope, ["bt_year", "bt_month", "client_id"], "left_semi")
     gone_subs = old["bill_subtotal"].join(
         gone_totals.select(F.col("id").alias("bill_total_id")), "bill_total_id", "left_semi"
@@ -129,17 +123,19 @@ def publish_run(
     run: BillRun,
     periods: list[tuple[int, int]],
     scope: DataFrame | None = None,
-    check: bool = True,
+    note: str = BILLED,
 ) -> str:
-    """Give the run ids, check it, and replace its scope in the store atomically.
+    """Give the run ids, check it, and replace its scope in the store at once.
 
     Without ``scope`` whole periods are replaced; with it, only the scoped
-    client-months of those periods.
+    client-months of those periods. Only the run's own rows are checked, as
+    stored rows of others may come from elsewhere.
     """
     contents = stored_contents(run, store.next_ids())
-    if scope is not None:
-        contents = merge_client_scope(store, contents, scope, periods)
-    return store.publish(contents, periods, check=verify if check and scope is None else None)
+    if scope is None:
+        return store.publish(contents, periods, check=verify, note=note)
+    verify(contents)
+    return store.publish(merge_client_scope(store, contents, scope, periods), periods, note=note)
 
 
 def run_month(
@@ -207,15 +203,13 @@ def import_stored(
 ) -> None:
     """Load existing bill tables into an empty store, each row in its parent total's period.
 
-    Orphans have no period and land in the NULL partition, where period
-    replacements never touch them.
+    Orphans have no period and lie in a partition of their own, which period
+    replacements never touch.
     """
     periods = totals.select(F.col("id").alias("bill_total_id"), "bt_year", "bt_month")
     subs = subtotals.join(periods, "bill_total_id", "left")
     sub_periods = subs.select(F.col("id").alias("bill_subtotal_id"), "bt_year", "bt_month")
     its = items.join(sub_periods, "bill_subtotal_id", "left")
-    from meterbill.plans.store import STORED
-
-    for name, df in (("bill_total", totals), ("bill_subtotal", subs), ("bill_item", its), ("log_missing_prices", log)):
-        st = STORED[name]
-        df.select(*st.schema.fieldNames()).write.partitionBy(*st.partitions).mode("append").parquet(store.path(name))
+    months = totals.select("bt_year", "bt_month").union(log.select("u_year", "u_month")).distinct().collect()
+    contents = {"bill_total": totals, "bill_subtotal": subs, "bill_item": its, "log_missing_prices": log}
+    store.publish(contents, [tuple(r) for r in months] + [(None, None)], note="imported")

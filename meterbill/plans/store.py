@@ -1,285 +1,74 @@
-"""The bill store: four period-partitioned Parquet tables replaced together.
+"""The bill store: totals, subtotals, items and the missing-price log, replaced together.
 
-Layout under ``root``::
-
-    bill_total/bt_year=Y/bt_month=M/...      totals
-    bill_subtotal/bt_year=Y/bt_month=M/...   subtotals, in their parent's period
-    bill_item/bt_year=Y/bt_month=M/...       items, in their parent's period
-    log_missing_prices/u_year=Y/u_month=M/... missing-price log
-    _staging/<run>/<table>/...               a run's new contents of its periods
-    _runs/                                   run states: staged, committed
-
-A run never writes into the live tables directly.  It first writes the full
-new contents of every period it touches to its own staging folder, checks
-them, and records itself as ``staged``.  Only then is each touched period
-replaced with Spark's ``INSERT OVERWRITE ... PARTITION``, which also empties a
-period whose new contents are empty.  Finally the run is recorded as
-``committed``.  Opening a store redoes the replacement of any run that was
-staged but not committed, so a stop part-way ends with the tables either as
-before or fully replaced.  One writer per store is assumed.
+All four are partitioned by billed year and month (see ``plans.period_tables``).
+A run writes the full new contents of every month it touches, has them checked,
+and then makes them visible with one entry in the store's log.  Readers see
+the bills of before or after a run, never a mix, and a run that stops early
+leaves the store as it was.  One writer per store is assumed.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterbill import schema as S
+from meterbill.operators.keys import next_ids
+from meterbill.plans.period_tables import Period, PeriodTables, StoredTable
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    name: str
-    schema: T.StructType  # stored columns, partition columns last
-    partitions: tuple[str, str]
-
-
-def _with(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(n, t, True) for n, t in extra])
-
-
-def _reorder(schema: T.StructType, partitions: tuple[str, str]) -> T.StructType:
-    rest = [f for f in schema.fields if f.name not in partitions]
-    parts = [schema[p] for p in partitions]
-    return T.StructType(rest + parts)
+def _stored(name: str, schema: T.StructType, partitions: tuple[str, str]) -> StoredTable:
+    fields = [f for f in schema.fields if f.name not in partitions]
+    return StoredTable(name, T.StructType([*fields, *(T.StructField(p, S.PERIOD) for p in partitions)]), partitions)
 
 
+BILLS = ("bill_total", "bill_subtotal", "bill_item")
 STORED = {
-    "bill_total": StoredTable("bill_total", _reorder(S.BILL_TOTAL, ("bt_year", "bt_month")), ("bt_year", "bt_month")),
-    "bill_subtotal": StoredTable(
-        "bill_subtotal", _with(S.BILL_SUBTOTAL, ("bt_year", S.PERIOD), ("bt_month", S.PERIOD)), ("bt_year", "bt_month")
-    ),
-    "bill_item": StoredTable(
-        "bill_item", _with(S.BILL_ITEM, ("bt_year", S.PERIOD), ("bt_month", S.PERIOD)), ("bt_year", "bt_month")
-    ),
-    "log_missing_prices": StoredTable(
-        "log_missing_prices", _reorder(S.MISSING_PRICE_LOG, ("u_year", "u_month")), ("u_year", "u_month")
-    ),
+    "bill_total": _stored("bill_total", S.BILL_TOTAL, ("bt_year", "bt_month")),
+    "bill_subtotal": _stored("bill_subtotal", S.BILL_SUBTOTAL, ("bt_year", "bt_month")),  # in their parent's period
+    "bill_item": _stored("bill_item", S.BILL_ITEM, ("bt_year", "bt_month")),
+    "log_missing_prices": _stored("log_missing_prices", S.MISSING_PRICE_LOG, ("u_year", "u_month")),
 }
-ORDER = ["bill_total", "bill_subtotal", "bill_item", "log_missing_prices"]
-
-
-def _stacked_schema() -> T.StructType:
-    fields: dict[str, T.StructField] = {}
-    for st in STORED.values():
-        for f in st.schema.fields:
-            if f.name not in st.partitions:
-                fields.setdefault(f.name, T.StructField(f.name, f.dataType, True))
-    extra = [T.StructField("_table", T.StringType()), T.StructField("_y", T.IntegerType()), T.StructField("_m", T.IntegerType())]
-    return T.StructType(list(fields.values()) + extra)
-
-
-STACKED = _stacked_schema()
-_RUNS_SCHEMA = "run_id string, state string, periods string"
 
 
 class CheckFailed(RuntimeError):
-    """Staged outputs violate a key or required-column check; nothing was published."""
+    """New contents violate a key or required-column check; nothing was published."""
 
 
 class BillStore:
-    def __init__(self, spark: SparkSession, root: str, recover: bool = True):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        tag = hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        self._names = {t: f"meterbill_{t}_{tag}" for t in STORED}
-        if recover:
-            self.recover()
-
-    # -- layout -----------------------------------------------------------
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def _ensure(self, table: str) -> None:
-        """Bind the location to a session table, so single partitions can be overwritten."""
-        st = STORED[table]
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in st.schema.fields)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._names[table]} ({cols}) USING parquet "
-            f"PARTITIONED BY ({', '.join(st.partitions)}) LOCATION '{self.path(table)}'"
-        )
-
-    def _read_existing(self, table: str) -> DataFrame | None:
-        st = STORED[table]
-        try:
-            return self.spark.read.schema(st.schema).parquet(self.path(table)).select(*st.schema.fieldNames())
-        except AnalysisException:
-            return None
+    def __init__(self, spark: SparkSession, root: str):
+        self.tables = PeriodTables(spark, root, STORED)
 
     def read(self, table: str) -> DataFrame:
-        """A stored table as currently published, in its stored column order (empty before any run)."""
-        df = self._read_existing(table)
-        return self.spark.createDataFrame([], STORED[table].schema) if df is None else df
+        """A stored table as currently published (empty before any run)."""
+        return self.tables.read(table)
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """All four tables as one and the same run left them."""
+        return self.tables.read_all()
 
     def next_ids(self) -> dict[str, int]:
         """One above the greatest stored id of each bill table."""
-        from meterbill.operators.keys import next_ids
-
-        names = ("bill_total", "bill_subtotal", "bill_item")
-        present = {t: df for t in names if (df := self._read_existing(t)) is not None}
-        found = next_ids(present) if present else {}
-        return {t: found.get(t, 1) for t in names}
-
-    # -- run states -------------------------------------------------------
-    def runs(self) -> DataFrame | None:
-        """Run states recorded in this store: run_id, state (staged, committed), periods; None before any run."""
-        try:
-            return self.spark.read.schema(_RUNS_SCHEMA).json(f"{self.root}/_runs")
-        except AnalysisException:
-            return None
+        bills = self.read_all()
+        found = next_ids({t: bills[t] for t in BILLS})
+        return {t: found.get(t, 1) for t in BILLS}
 
-    def _record(self, run_id: str, state: str, periods: list[tuple[int, int]]) -> None:
-        row = [(run_id, state, json.dumps(sorted(periods)))]
-        self.spark.createDataFrame(row, _RUNS_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_runs")
+    def publish(self, contents: dict[str, DataFrame], periods: Iterable[Period] | None, check: Callable[[dict[str, DataFrame]], None] | None = None, note: str | None = None) -> str:
+        """Replace ``periods`` (None: all) of the four tables with ``contents``, their full new contents.
 
-    def pending_runs(self) -> list[tuple[str, list[tuple[int, int]]]]:
-        """Runs with staged periods not yet committed, and those periods."""
-        runs = self.runs()
-        if runs is None:
-            return []
-        staged: dict[str, set] = {}
-        committed: dict[str, set] = {}
-        for r in runs.collect():
-            target = staged if r.state == "staged" else committed
-            target.setdefault(r.run_id, set()).update(tuple(p) for p in json.loads(r.periods))
-        out = []
-        for run_id, periods in staged.items():
-            left = periods - committed.get(run_id, set())
-            if left:
-                out.append((run_id, sorted(left)))
-        return out
-
-    def recover(self) -> None:
-        """Finish the replacement of any run that was staged but not committed."""
-        for run_id, periods in self.pending_runs():
-            self.commit(run_id, periods, record_staged=False)
-
-    # -- publishing -------------------------------------------------------
-    def staging_path(self, run_id: str, table: str) -> str:
-        return f"{self.root}/_staging/{run_id}/{table}"
-
-    def stage(self, contents: dict[str, DataFrame]) -> str:
-        """Write a run's new period contents to its own staging folder, all four tables in one job.
-
-        The tables are stacked into one frame (missing columns NULL) with the
-        table name and period as partition columns, so one write computes
-        them together.  Returns the run id.
+        ``check`` receives the written tables and may raise ``CheckFailed`` before
+        anything becomes visible.  ``note`` tells later runs what this one was.
+        Returns the run's name.
         """
-        run_id = uuid.uuid4().hex
-        stacked = None
-        for t in ORDER:
-            st = STORED[t]
-            p1, p2 = st.partitions
-            part = contents[t].select(
-                *[c for c in st.schema.fieldNames() if c not in st.partitions],
-                F.col(p1).alias("_y"), F.col(p2).alias("_m"),
-            ).withColumn("_table", F.lit(t))
-            stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
-        stacked.write.partitionBy("_table", "_y", "_m").parquet(f"{self.root}/_staging/{run_id}")
-        return run_id
-
-    def _staged_table(self, run_id: str, table: str) -> DataFrame:
-        st = STORED[table]
-        p1, p2 = st.partitions
-        wide = self.spark.read.schema(STACKED).parquet(f"{self.root}/_staging/{run_id}")
-        rows = wide.where(F.col("_table") == table)
-        cols = []
-        for f in st.schema.fields:
-            if f.name == p1:
-                cols.append(F.col("_y").cast(f.dataType).alias(p1))
-            elif f.name == p2:
-                cols.append(F.col("_m").cast(f.dataType).alias(p2))
-            else:
-                cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        return rows.select(*cols)
-
-    def staged(self, run_id: str) -> dict[str, DataFrame]:
-        return {t: self._staged_table(run_id, t) for t in ORDER}
-
-    def commit(self, run_id: str, periods: list[tuple[int, int]], record_staged: bool = True) -> None:
-        """Make ``periods`` of a staged run visible in all four tables.
-
-        ``record_staged=False`` when the run's staged state, covering these
-        periods, was already recorded (see ``mark_staged``).
-        """
-        periods = sorted({(int(y), int(m)) for y, m in periods})
-        if record_staged:
-            self.mark_staged(run_id, periods)
-        self._swap(run_id, periods)
-        self._record(run_id, "committed", periods)
-
-    def mark_staged(self, run_id: str, periods: list[tuple[int, int]]) -> None:
-        """Record that a run's staged contents passed their checks and may be committed."""
-        self._record(run_id, "staged", sorted({(int(y), int(m)) for y, m in periods}))
-
-    def publish(
-        self,
-        contents: dict[str, DataFrame],
-        periods: list[tuple[int, int]],
-        check=None,
-    ) -> str:
-        """Replace ``periods`` of the four tables with ``contents`` (full new period contents).
-
-        ``check`` receives the staged tables and may raise ``CheckFailed``
-        before anything becomes visible.  Returns the run id.
-        """
-        run_id = self.stage(contents)
+        run = self.tables.write({t: contents[t] for t in STORED})
         if check is not None:
-            check(self.staged(run_id))
-        self.commit(run_id, periods)
-        return run_id
-
-    def _swap(self, run_id: str, periods: list[tuple[int, int]]) -> None:
-        """Overwrite each period with its staged rows; a period without staged rows becomes empty.
+            check({t: self.tables.written(run, t) for t in STORED})
+        self.tables.replace(run, STORED, periods, note)
+        return run
 
-        One period is replaced with a static partition overwrite; several at
-        once with one dynamic overwrite per table for the periods that have
-        staged rows, plus a static overwrite emptying each of the others.
-        """
-        wanted = set(periods)
-        present: dict[str, set[tuple[int, int]]] = {t: set() for t in ORDER}
-        if len(wanted) > 1:
-            stacked = self.spark.read.schema(STACKED).parquet(f"{self.root}/_staging/{run_id}")
-            for r in stacked.select("_table", "_y", "_m").distinct().collect():
-                if (r._y, r._m) in wanted:
-                    present[r._table].add((r._y, r._m))
-        for t in ORDER:
-            st = STORED[t]
-            self._ensure(t)
-            staged = self._staged_table(run_id, t)
-            view = f"staged_{t}_{run_id}"
-            p1, p2 = st.partitions
-            data_cols = ", ".join(f"`{c}`" for c in st.schema.fieldNames() if c not in st.partitions)
-            target = self._names[t]
-            if len(wanted) > 1:
-                cond = F.lit(False)
-                for y, m in present[t]:
-                    cond = cond | ((F.col(p1) == y) & (F.col(p2) == m))
-                staged.where(cond).createOrReplaceTempView(view)
-                if present[t]:
-                    previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-                    self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-                    try:
-                        self.spark.sql(
-                            f"INSERT OVERWRITE TABLE {target} PARTITION ({p1}, {p2}) "
-                            f"SELECT {data_cols}, {p1}, {p2} FROM {view}"
-                        )
-                    finally:
-                        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-                empty = sorted(wanted - present[t])
-            else:
-                staged.createOrReplaceTempView(view)
-                empty = sorted(wanted)
-            for y, m in empty:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {target} PARTITION ({p1}={y}, {p2}={m}) "
-                    f"SELECT {data_cols} FROM {view} WHERE {p1} = {y} AND {p2} = {m}"
-                )
-            self.spark.catalog.dropTempView(view)
+    def runs(self) -> DataFrame:
+        """Published runs: run, note, year, month."""
+        return self.tables.log().where(F.col("table") == "bill_total").select("run", "note", "year", "month")

@@ -81,7 +81,7 @@ class UsageStream:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The foreachBatch handler: merge the batch, then refresh the months it touched."""
-        touched = self.current.merge(batch, batch=f"b{batch_id}")
+        touched = self.current.merge(batch)
         self._refresh(touched)
 
     def run(self, source_dir: str, pattern: str | None = None, files_per_batch: int | None = None) -> None:

@@ -8,7 +8,7 @@ import pytest
 from conftest import data_dir
 from helpers import rows_of, rows_of_duck
 
-MODULES = ["usage", "aggregates", "missing", "stored", "reports", "billing", "streams"]
+MODULES = ["usage", "aggregates", "missing", "stored", "reports", "billing", "streams", "corrections", "revenue"]
 TABLES = ["usages", "bill_total", "bill_subtotal", "bill_item", "log_missing_prices"]
 
 

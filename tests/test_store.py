@@ -1,12 +1,15 @@
-"""Bill store: reruns replace their scope, ids continue, a staged run is recovered after a stop."""
+"""Bill store: reruns replace their scope, ids continue, readers never see half a run."""
 
 from datetime import datetime
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterbill import schema as S
 from meterbill.plans.billing import Policy
+from meterbill.plans.period_tables import PeriodTables
+from meterbill.plans.rebill import backfill
 from meterbill.plans.runs import run_month
 from meterbill.plans.store import BillStore
 from test_fixture import ROWS
@@ -65,17 +68,37 @@ def test_log_emptied_when_prices_arrive(spark, workdir):
     assert BillStore(spark, workdir).read("log_missing_prices").count() == 0
 
 
-def test_staged_run_is_finished_when_store_reopens(spark, workdir):
-    from meterbill.operators.current import counted_usage_month
-    from meterbill.plans.billing import bill_usage
-    from meterbill.plans.runs import stored_contents
+def test_readers_see_a_run_whole_or_not_at_all(spark, workdir, monkeypatch):
+    usage = _usage(spark)
+    run_month(spark, usage, workdir, 2021, 3, Policy.ZERO_FILL)
+    store = BillStore(spark, workdir)
+    before, reader = _snapshot(store), store.read_all()
+    replace = PeriodTables.replace
+
+    def stop(*args, **more):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(PeriodTables, "replace", stop)  # everything is written, nothing is visible yet
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_month(spark, usage, workdir, 2021, 3, Policy.SKIP_CLIENT)
+    assert _snapshot(BillStore(spark, workdir)) == before
+    monkeypatch.setattr(PeriodTables, "replace", replace)
+    run_month(spark, usage, workdir, 2021, 3, Policy.SKIP_CLIENT)
+    after = _snapshot(BillStore(spark, workdir))
+    assert all(after[t] != before[t] for t in after)
+    # A reader that began before the run still has all of the old bills.
+    assert {t: sorted(map(tuple, df.collect()), key=str) for t, df in reader.items()} == before
+
 
+def test_an_early_month_that_arrives_last_keeps_ids_in_order(spark, workdir):
     store = BillStore(spark, workdir)
-    run = bill_usage(counted_usage_month(_usage(spark), 2021, 3), Policy.ZERO_FILL)
-    run_id = store.stage(stored_contents(run, store.next_ids()))
-    store.mark_staged(run_id, [(2021, 3)])
-    # The run stops here: staged and recorded, but not yet visible.
-    assert store.read("bill_total").count() == 0
-    reopened = BillStore(spark, workdir)
-    assert reopened.read("bill_total").count() == 5
-    assert reopened.pending_runs() == []
+    rows = [(m * 1000 + r[0], r[1], r[2], r[3].replace(year=2021, month=m), *r[4:]) for m in (1, 2, 3) for r in ROWS if r[3] and r[3].day < 28]
+    usage = _usage(spark, rows)
+    assert len(backfill(spark, store, usage.where("month(u_date) != 2"), Policy.ZERO_FILL)) == 2
+    january = {r.id for r in store.read("bill_total").where("bt_month = 1").collect()}
+    assert len(backfill(spark, store, usage, Policy.ZERO_FILL)) == 2  # February, and March again
+    for table in ("bill_total", "bill_subtotal", "bill_item"):
+        ids = {m: [r.id for r in store.read(table).where(f"bt_month = {m}").collect()] for m in (1, 2, 3)}
+        assert max(ids[1]) < min(ids[2]) and max(ids[2]) < min(ids[3])
+    assert {r.id for r in store.read("bill_total").where("bt_month = 1").collect()} == january
+    assert backfill(spark, store, usage, Policy.ZERO_FILL) == []
