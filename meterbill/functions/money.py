@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from meterbill import schema as S
 
+# Sums and differences of two decimal(37,12) keep every digit; of two decimal(38,12) they don't.
+_TERM = "decimal(37,12)"
+
 
 def zero_price() -> Column:
     return F.lit(0).cast(S.AMOUNT)
@@ -29,3 +32,19 @@ def sum_quantity(column: str = "quantity") -> Column:
 
 def sum_cost(column: str = "cost") -> Column:
     return F.sum(F.col(column)).cast(S.COST)
+
+
+def minus(a: Column, b: Column) -> Column:
+    """The exact difference of two costs."""
+    return (a.cast(_TERM) - b.cast(_TERM)).cast(S.COST)
+
+
+def priced(quantity: Column, price: Column) -> Column:
+    """A summed quantity times a price, exact.
+
+    One product would be too wide for a decimal, so the quantity's millions are
+    multiplied apart from the rest.
+    """
+    millions = F.call_function("div", quantity, F.lit(1_000_000)).cast("decimal(19,0)")
+    rest = (quantity - millions * 1_000_000).cast("decimal(12,6)")
+    return ((millions * price * 1_000_000).cast(_TERM) + (rest * price).cast(_TERM)).cast(S.COST)

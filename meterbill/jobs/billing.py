@@ -17,7 +17,7 @@ from meterbill.jobs.usage import usages
 from meterbill.plans import rebill
 from meterbill.plans.billing import Policy
 from meterbill.plans.current_store import CurrentUsage, incremental_load
-from meterbill.plans.runs import import_stored, run_month, run_month_current
+from meterbill.plans.runs import import_stored, run_month, run_month_current, run_month_with_lines
 from meterbill.plans.store import BillStore
 from meterbill.session import new_work_dir
 from meterbill.sources import jdbc
@@ -254,3 +254,9 @@ def bill_publish_run(spark: SparkSession, tables: str, year: int = X.YEAR, month
         counts = c if counts is None else counts.unionByName(c)
     run = store.runs().first()
     return counts.withColumns({"run_id": F.lit(run and run.run).cast("string"), "published": F.lit(run is not None)})
+
+
+def billed_usage_lines(spark: SparkSession, tables: str, year: int = X.YEAR, month: int = X.MONTH) -> DataFrame:
+    """Bill a month under skip_client and return the usage records behind every stored bill item."""
+    store = run_month_with_lines(spark, usages(spark, tables), new_work_dir(spark, "billed_usage_lines"), year, month)
+    return store.read("bill_line").withColumn("quantity", F.col("quantity").cast(S.AMOUNT)).drop(*S.BILL_PERIOD)

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbill import schema as S
+from meterbill.functions import money as M
+from meterbill.functions import periods as P
 from meterbill.functions.names import LOCAL
 from meterbill.operators import checks as C
 from meterbill.operators import current as CU
 from meterbill.operators.keys import assign_ids
 from meterbill.plans.billing import CLIENT_MONTH, SUB_KEYS, BillRun, Policy, bill_usage
-from meterbill.plans.store import BILLS, BillStore, CheckFailed
+from meterbill.plans.store import BILLS, WITH_LINES, BillStore, CheckFailed
 
 #: Note of a run that billed whole months.
 BILLED = "billed"
@@ -198,6 +200,24 @@ def _bill_counted_month(
     return run
 
 
+def run_month_with_lines(spark: SparkSession, raw_usage: DataFrame, store_root: str, year: int, month: int) -> BillStore:
+    """Bill (year, month), holding back clients with a missing price, and keep the usage records behind every item.
+
+    Bills and lines are replaced together. The store has to be one with lines.
+    """
+    store = BillStore(spark, store_root, WITH_LINES)
+    counted = CU.counted_usage_month(raw_usage, year, month).checkpoint(eager=True)
+    run = bill_usage(counted, Policy.SKIP_CLIENT, materialize=True)
+    start = store.next_ids()
+    contents = stored_contents(run, start)
+    # Ids depend on an item's key alone, so these are the stored ones.
+    items = assign_ids(run.items, ITEM_NATURAL, start["bill_item"], "bill_item_id").select(*ITEM_NATURAL, "bill_item_id")
+    lines = P.with_period_columns(counted).withColumn("cost", M.line_cost()).join(items, ITEM_NATURAL)
+    contents["bill_line"] = lines.withColumnsRenamed({"vc_year": "bt_year", "vc_month": "bt_month"})
+    store.publish(contents, [(year, month)], check=verify, note=BILLED)
+    return store
+
+
 def import_stored(
     store: BillStore, totals: DataFrame, subtotals: DataFrame, items: DataFrame, log: DataFrame
 ) -> None:

@@ -33,21 +33,29 @@ STORED = {
     "log_missing_prices": _stored("log_missing_prices", S.MISSING_PRICE_LOG, ("u_year", "u_month")),
 }
 
+#: Usage records and the items that they are billed in; quantities as wide as in the other tables.
+BILL_LINE = T.StructType([
+    S.USAGE["id"], S.USAGE["client_id"], S.USAGE["unit_of_measure"], S.USAGE["type_id"], S.USAGE["u_date"],
+    T.StructField("quantity", S.SUMMED_QUANTITY), S.USAGE["price"], T.StructField("cost", S.COST), T.StructField("bill_item_id", S.ID),
+])
+WITH_LINES = STORED | {"bill_line": _stored("bill_line", BILL_LINE, ("bt_year", "bt_month"))}
+
 
 class CheckFailed(RuntimeError):
     """New contents violate a key or required-column check; nothing was published."""
 
 
 class BillStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.tables = PeriodTables(spark, root, STORED)
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, StoredTable] = STORED):
+        """``tables`` is STORED, or WITH_LINES for a store that also keeps the usage behind each item."""
+        self.tables = PeriodTables(spark, root, tables)
 
     def read(self, table: str) -> DataFrame:
         """A stored table as currently published (empty before any run)."""
         return self.tables.read(table)
 
     def read_all(self) -> dict[str, DataFrame]:
-        """All four tables as one and the same run left them."""
+        """All tables as one and the same run left them."""
         return self.tables.read_all()
 
     def next_ids(self) -> dict[str, int]:
@@ -57,16 +65,16 @@ class BillStore:
         return {t: found.get(t, 1) for t in BILLS}
 
     def publish(self, contents: dict[str, DataFrame], periods: Iterable[Period] | None, check: Callable[[dict[str, DataFrame]], None] | None = None, note: str | None = None) -> str:
-        """Replace ``periods`` (None: all) of the four tables with ``contents``, their full new contents.
+        """Replace ``periods`` (None: all) of all tables with ``contents``, their full new contents.
 
         ``check`` receives the written tables and may raise ``CheckFailed`` before
         anything becomes visible.  ``note`` tells later runs what this one was.
         Returns the run's name.
         """
-        run = self.tables.write({t: contents[t] for t in STORED})
+        run = self.tables.write({t: contents[t] for t in self.tables.tables})
         if check is not None:
             check({t: self.tables.written(run, t) for t in STORED})
-        self.tables.replace(run, STORED, periods, note)
+        self.tables.replace(run, self.tables.tables, periods, note)
         return run
 
     def runs(self) -> DataFrame:

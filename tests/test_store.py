@@ -6,11 +6,12 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import rows_of
 from meterbill import schema as S
 from meterbill.plans.billing import Policy
 from meterbill.plans.period_tables import PeriodTables
 from meterbill.plans.rebill import backfill
-from meterbill.plans.runs import run_month
+from meterbill.plans.runs import run_month, run_month_with_lines
 from meterbill.plans.store import BillStore
 from test_fixture import ROWS
 
@@ -102,3 +103,13 @@ def test_an_early_month_that_arrives_last_keeps_ids_in_order(spark, workdir):
         assert max(ids[1]) < min(ids[2]) and max(ids[2]) < min(ids[3])
     assert {r.id for r in store.read("bill_total").where("bt_month = 1").collect()} == january
     assert backfill(spark, store, usage, Policy.ZERO_FILL) == []
+
+
+def test_lines_add_up_to_their_items(spark, workdir):
+    usage = _usage(spark)
+    for _ in range(2):  # a rerun replaces bills and lines together
+        tables = run_month_with_lines(spark, usage, workdir, 2021, 3).read_all()
+        sums = tables["bill_line"].groupBy("bill_item_id").agg(F.min("u_date"), F.max("u_date"), F.sum("quantity"), F.sum("cost"))
+        items = tables["bill_item"].select("id", "first_usage_date", "last_usage_date", "quantity", "cost")
+        assert rows_of(sums) == rows_of(items)
+        assert {r.id for r in tables["bill_line"].collect()} == {1, 2, 3, 4, 14, 15, 17}  # clients 2 and 3 lack prices
