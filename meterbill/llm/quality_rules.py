@@ -19,6 +19,8 @@ SYMBOLS = "#*$%&|<>"
 SENTENCE_END = re.compile(r"[.!?:;…。！？]['\"”’»)\]]*(?:\s|$)")
 #: Marks that pages put between the entries of a menu or a trail.
 SEPARATORS = "|»›•·→<>"
+#: Characters of scripts without spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff66-\uff9d]")
 #: Phrases of consent banners, page footers and sharing prompts, in lower case.
 BOILERPLATE = (
     "accept cookies",
@@ -38,15 +40,21 @@ BOILERPLATE = (
 METRICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
+def count_words(line: str) -> int:
+    """The number of words, taking two characters for one in scripts without spaces."""
+    words = len(line.split())
+    return words if line.isascii() else max(words, len(UNSPACED.findall(line)) // 2)
+
+
 def failed_rule(line: str, seen: set[str]) -> str | None:
     """The rule that a line with words fails, or None. ``seen`` has the text's earlier lines.
 
     - punctuation: no sentence ends in the line, or every third word is followed
       by piled-up exclamation or question marks, or has a symbol.
     - navigation: separators stand between every few words.
-    - boilerplate: a known phrase, or the same line earlier in the text.
+    - boilerplate: known phrases make up a third of the line, or the same line came earlier.
     """
-    words = line.count(" ") + 1
+    words = count_words(line)
     if 4 * sum(map(line.count, SEPARATORS)) >= words:
         return "navigation"
     if not SENTENCE_END.search(line) or 3 * (line.count("!!") + line.count("??") + sum(map(line.count, SYMBOLS))) >= words:
@@ -54,7 +62,7 @@ def failed_rule(line: str, seen: set[str]) -> str | None:
     if line in seen:
         return "boilerplate"
     low = line.lower()
-    return "boilerplate" if any(phrase in low for phrase in BOILERPLATE) else None
+    return "boilerplate" if 3 * sum(len(phrase) for phrase in BOILERPLATE if phrase in low) >= len(line.strip()) else None
 
 
 def clean_text(text: str, most_lost: float) -> tuple[str, bool]:

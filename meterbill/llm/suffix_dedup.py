@@ -16,8 +16,8 @@ from meterbill.llm.suffix_array import suffix_array
 
 #: Bytes of an anchor: windows that share their anchor are compared. Half of the shortest window, or less.
 ANCHOR_BYTES = 50
-#: Different sections with one anchor that one task sorts together.
-MOST_VARIANTS = 50_000
+#: Different sections with one anchor that one task sorts together; sorting so many takes some 300 MB.
+MOST_VARIANTS = 10_000
 #: A phrase ends after 8 bytes whose hash is divisible by this.
 PHRASE_BYTES = 32
 

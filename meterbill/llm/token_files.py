@@ -165,7 +165,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_token_index(files: DataFrame) -> DataFrame:
     """Read token files back: ``doc_id, start, n_tokens, ids_crc32`` per document.
 
-    ``start`` counts the tokens of all documents before, over all files.
+    ``start`` counts the tokens of all documents before, over all files. There are as
+    many tasks as files; without the number, Spark would join so small a list into one.
     """
-    spread = files.select("path", "first_token").repartition("path")
+    spread = files.select("path", "first_token").repartition(files.count() or 1, "path")
     return spread.mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long")

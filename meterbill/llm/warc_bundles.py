@@ -156,8 +156,9 @@ def write_archives(
     rows = pages.select(
         F.col(id_column).cast("long").alias("page"), F.col(url_column).alias("url"), F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload")
     ).withColumn("digest", F.sha1("payload"))
-    # Only payloads that occur more than once need the join; it carries what a record keeps.
+    # Only payloads that occur more than once need the join. They are written first, so that Spark can split a very common one.
     firsts = rows.where("page is not null").groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    firsts = durable(firsts, "repeated-payloads")
     revisit = (F.col("first") < F.col("page")) & F.col("first").isNotNull()
     records = rows.join(firsts, "digest", "left").select(
         "page", "url", F.when(~F.coalesce(revisit, F.lit(False)), F.col("payload")).alias("payload"), "digest", F.octet_length("payload").cast("long").alias("size"), F.when(revisit, F.col("first")).alias("first")
@@ -191,10 +192,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(index: DataFrame) -> DataFrame:
     """Read all bundles of an index, frame by frame: ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
 
-    Payloads are checked against their digests.
+    Payloads are checked against their digests. There are as many tasks as bundles;
+    without the number, Spark would join so small a list into one.
     """
     bundles = index.select("bundle").distinct()
-    return bundles.mapInArrow(_read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return bundles.repartition(bundles.count() or 1, "bundle").mapInArrow(_read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
