@@ -168,5 +168,5 @@ def read_token_index(files: DataFrame) -> DataFrame:
     ``start`` counts the tokens of all documents before, over all files. There are as
     many tasks as files; without the number, Spark would join so small a list into one.
     """
-    spread = files.select("path", "first_token").repartition(files.count() or 1, "path")
+    spread = files.select("path", "first_token").repartition(files.count() or 1)
     return spread.mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -196,7 +196,7 @@ def read_archives(index: DataFrame) -> DataFrame:
     without the number, Spark would join so small a list into one.
     """
     bundles = index.select("bundle").distinct()
-    return bundles.repartition(bundles.count() or 1, "bundle").mapInArrow(_read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return bundles.repartition(bundles.count() or 1).mapInArrow(_read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
