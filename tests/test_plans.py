@@ -49,5 +49,5 @@ def test_billing_from_current_usage_reads_one_month_partition(spark, workdir):
     levels = bill_usage(month, Policy.SKIP_CLIENT).levels()
     levels.collect()
     plan = _plan(levels)
-    assert "PartitionFilters: [isnotnull(vc_year" in plan
-    assert "(vc_year#" in plan and "= 2024)" in plan and "= 3)" in plan
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert "(year#" in plan and "= 2024)" in plan and "= 3)" in plan
