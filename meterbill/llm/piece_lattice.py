@@ -1,18 +1,37 @@
-"""SentencePiece encoding and decoding as joins: a lattice of pieces per word, and the best path through it."""
+"""SentencePiece encoding and decoding as joins: a lattice of pieces per word part, and the path through it."""
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import Counter
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from meterbill.llm.shared import durable, in_slices
+from meterbill.llm.suffix_dedup import document_key
+
 SPACE = "▁"  # stands for a space in pieces
 
 #: Score of a character without a piece, written as bytes: lower than any path of pieces.
 BYTES_SCORE = -1e9
 
-# No piece goes on after a word or crosses a line break, so these parts can be encoded alone.
-_PARTS = f"\\n|{SPACE}*[^{SPACE}\\n]+|{SPACE}+"
+#: The most frequent parts of words, which every worker holds, and the most ids that such a part has. Longer
+#: words are found by their digests, whose 64 characters no shorter word has.
+MOST_COMMON, COMMON_LENGTH = 300_000, 60
+#: Different words that a task holds before it starts anew; this bounds its memory.
+MOST_WORDS = 300_000
+
+# No piece goes on after a word or crosses a line break.
+_WORD = re.compile(f"\\n|{SPACE}*[^{SPACE}\\n]+|{SPACE}+")
 
 
 def read_pieces(spark: SparkSession, model_path: str) -> DataFrame:
@@ -43,29 +62,39 @@ def _best_path(edges: Column, length: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), length), nothing, step, lambda best: F.element_at(best, -1)["ids"])
 
 
-def _merged(edges: Column, length: Column) -> Column:
-    """Byte-pair merges on the same lattice: join the two neighbours that make the best piece, until none is left.
+def merge_pieces(length: int, scores: dict[tuple[int, int], float]) -> list[tuple[int, int]]:
+    """Byte-pair merges on the lattice: join the two neighbours that make the best piece, until none is left.
 
-    The state has a character for each place in the word: 1 where a piece starts or
-    ends. An edge can be taken if one such place lies between its ends.
+    ``scores`` has the pieces by where they start and end. Of equal scores, the first
+    place wins. Returns where the pieces of the result start and end.
     """
+    end_of, start_of = list(range(1, length + 1)), list(range(-1, length))  # of the piece that starts, or ends, at a place
+    waiting = [(-score, start, start + 1, end) for (start, end), score in scores.items() if end == start + 2]
+    heapify(waiting)
+    while waiting:
+        _, start, middle, end = heappop(waiting)
+        if end_of[start] != middle or end_of[middle] != end:
+            continue  # one of the two has been joined to another since
+        end_of[start], end_of[middle], start_of[end] = end, -1, start
+        if start and (score := scores.get((start_of[start], end))) is not None:
+            heappush(waiting, (-score, start_of[start], start, end))
+        if end < length and (score := scores.get((start, end_of[end]))) is not None:
+            heappush(waiting, (-score, start, end, end_of[end]))
+    return [(start, end) for start, end in enumerate(end_of) if end > 0]
 
-    def marks(state: Column, e: Column) -> Column:
-        return F.substring(state, e["start"] + 1, e["end"] - e["start"] + 1)
-
-    def step(state: Column, _: Column) -> Column:
-        ready = F.filter(edges, lambda e: (e["end"] > e["start"] + 1) & marks(state, e).rlike("^10*10*1$"))
-        # Of equal scores, the first place in the word wins.
-        best = F.array_max(F.transform(ready, lambda e: F.struct(e["score"], (-e["start"]).alias("before"), e["end"].alias("end"))))
-        start, end = -best["before"], best["end"]
-        joined = F.concat(F.substring(state, F.lit(1), start + 1), F.repeat(F.lit("0"), end - start - 1), F.substring(state, end + 1, length + 1))
-        return F.coalesce(joined, state)
 
-    def ids(state: Column) -> Column:
-        taken = F.filter(edges, lambda e: marks(state, e).rlike("^10*1$"))
-        return F.flatten(F.transform(F.array_sort(taken), lambda e: e["ids"]))
-
-    return F.aggregate(F.sequence(F.lit(1), length), F.repeat(F.lit("1"), length + 1), step, ids)
+def _merge_lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last two columns, a word's length and its edges, by its ids."""
+    for batch in in_slices(batches):
+        lengths, edges = batch.columns[-2:]
+        starts, ends, scores, ids = (x.to_pylist() for x in edges.flatten().flatten())
+        found, a = [], 0
+        for length, n in zip(lengths.to_pylist(), pa.compute.list_value_length(edges).to_pylist(), strict=True):
+            places = list(zip(starts[a : a + n], ends[a : a + n], strict=True))
+            id_of = dict(zip(places, ids[a : a + n], strict=True))
+            found.append([i for place in merge_pieces(length, dict(zip(places, scores[a : a + n], strict=True))) for i in id_of[place]])
+            a += n
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(found, pa.list_(pa.int32()))], [*batch.schema.names[:-2], "ids"])
 
 
 def joins_by_merges(model_path: str) -> bool:
@@ -77,43 +106,153 @@ def joins_by_merges(model_path: str) -> bool:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, merges: bool = False) -> DataFrame:
-    """``word, ids`` for distinct, not empty words.
+    """``key, times, ids`` for each distinct word of ``word, times``, which may repeat; no word is empty.
 
-    Every substring up to the longest piece's length is looked up in the
-    vocabulary. What matches are the lattice's edges; a character without a piece is
-    an edge of its bytes. The result is the path with the greatest total score, or
-    with ``merges`` the one that merging pairs of pieces leads to. Of paths with equal
-    scores, the one with the greater ids wins.
+    The key is the word, or its digest if it is longer than COMMON_LENGTH. Every
+    substring up to the longest piece's length is looked up in the vocabulary. What
+    matches are the lattice's edges; a character without a piece is an edge of its
+    bytes. The result is the path with the greatest total score, or with ``merges`` the
+    one that merging pairs of pieces leads to. Of paths with equal scores, the one with
+    the greater ids wins.
     """
     longest = pieces.agg(F.max(F.char_length("piece"))).first()[0]
     first_byte = pieces.where("piece is null and content = X'00'").first()["id"]
     n = F.char_length("word")
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
-    spans = starts.select("word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(n, F.col("start") + longest))).alias("end"))
-    spans = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
+    key = F.when(n > COMMON_LENGTH, F.sha2("word", 256)).otherwise(F.col("word"))
+    distinct = words.groupBy(key.alias("key")).agg(F.first("word").alias("word"), F.sum("times").alias("times"))
+    # From here on rows are short, however long the word: they carry its key and the characters that a piece could cover.
+    starts = distinct.select("key", "times", "word", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
+    starts = starts.select("key", "times", "start", F.substring("word", F.col("start") + 1, F.lit(longest)).alias("near"))
+    spans = starts.select("*", F.explode(F.sequence(F.lit(1), F.char_length("near"))).alias("size"))
+    spans = spans.select("key", "times", "start", (F.col("start") + F.col("size")).alias("end"), F.substring("near", F.lit(1), F.col("size")).alias("piece"))
     known = F.broadcast(pieces.where("piece is not null").select("piece", "id", "score"))  # bounded by the model's vocabulary
     as_bytes = F.transform(F.sequence(F.lit(1), F.octet_length("piece")), lambda i: F.conv(F.substring(F.hex("piece"), 2 * i - 1, F.lit(2)), 16, 10).cast("int") + first_byte)
     edges = spans.join(known, "piece", "left").where("id is not null or end = start + 1")
     edge = F.struct("start", "end", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"), F.when(F.col("id").isNull(), as_bytes).otherwise(F.array("id")).alias("ids"))
-    lattice = edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
-    return lattice.select("word", (_merged if merges else _best_path)(F.col("edges"), n).alias("ids"))
+    lattice = edges.groupBy("key", "times").agg(F.max("end").alias("length"), F.collect_list(edge).alias("edges"))
+    if merges:
+        return lattice.mapInArrow(_merge_lattices, "key string, times long, ids array<int>")
+    return lattice.select("key", "times", _best_path(F.col("edges"), F.col("length")).alias("ids"))
+
+
+def _key(word: str) -> str:
+    """The key of a word in the result of ``encode_words``."""
+    return word if len(word) <= COMMON_LENGTH else hashlib.sha256(word.encode()).hexdigest()
+
+
+def split_words(text: str | None) -> list[str]:
+    """The words of a text as the model sees it: with a space put in front."""
+    return _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+
+def cut_word(word: str, joined: set[str]) -> list[str]:
+    """The parts of a word that can be encoded alone, as no piece has the two characters between which they are cut."""
+    cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined), len(word)]
+    return [word[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def part_keys(word: str, joined: set[str]) -> list[str]:
+    """What the encoded parts of a word are found by."""
+    return [_key(x) for x in cut_word(word, joined)]
+
+
+def _count_parts(joined: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def counted(words: Counter[str]) -> pa.RecordBatch:
+        parts: Counter[str] = Counter()
+        for word, times in words.items():
+            for part in cut_word(word, joined.value):
+                parts[part] += times
+        return pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], ["word", "times"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: Counter[str] = Counter()
+        for batch in in_slices(batches):
+            for text in batch.column(0).to_pylist():
+                words.update(split_words(text))
+            if len(words) > MOST_WORDS:
+                yield counted(words)
+                words.clear()
+        yield counted(words)
+
+    return run
+
+
+def _find_rare(joined: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The parts of each document's words that aren't common."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[str] = set()
+        for batch in in_slices(batches):
+            rows, found = [], []
+            for row, text in enumerate(batch.column(2).to_pylist()):
+                rare: set[str] = set()
+                for word in set(split_words(text)) - known:
+                    if parts := [x for x in part_keys(word, joined.value) if x not in common.value]:
+                        rare.update(parts)
+                    else:
+                        known.add(word)
+                rows += [row] * len(rare)
+                found += rare
+            if len(known) > MOST_WORDS:
+                known.clear()
+            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, 1)), pa.array(found, pa.string())], ["doc", "tag", "key"])
+
+    return run
+
+
+def _join_parts(joined: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The ids of each text, from those of common parts and of the document's own rare ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, bytes] = {}
+        for batch in in_slices(batches):
+            texts = []
+            for text, rare in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                own = {x["key"]: np.array(x["ids"], dtype=np.int32).tobytes() for x in rare or ()}
+                words = split_words(text)
+                here = {}
+                for word in set(words) - known.keys():
+                    parts = part_keys(word, joined.value)
+                    ids = b"".join([common.value.get(x) or own[x] for x in parts])
+                    (here if any(x in own for x in parts) else known)[word] = ids
+                texts.append(b"".join([known.get(x) or here[x] for x in words]))
+            if len(known) > MOST_WORDS:
+                known.clear()
+            bounds = np.cumsum([0, *map(len, texts)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(texts), dtype=np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "ids"])
+
+    return run
 
 
 def encode_documents(docs: DataFrame, pieces: DataFrame, merges: bool, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``<id_column>, ids``: every whole text as SentencePiece encodes it with the model of ``pieces``.
 
     ``merges`` is what ``joins_by_merges`` says of the model. The model must not change
-    text but for a space put in front. Each distinct word is encoded once and joined
-    back to where it occurs. Null and empty texts have no
-    ids. Rows with equal ids and texts are encoded one by one. Other columns are
-    ignored.
+    text but for a space put in front.
+
+    1. Words are cut where no piece lies across, and each distinct part is encoded once.
+    2. The most frequent parts go to every worker.
+    3. The other parts are joined to the documents that have them, and these to the texts.
+
+    Null and empty texts have no ids, and an empty table gives an empty one. Repeated
+    rows are all returned. Other columns are ignored. A task holds one text and its
+    ids at a time, and the lattice of the longest part.
     """
-    texts = docs.select(F.struct(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row")).alias("doc"), F.col(text_column).alias("text"))
-    marked = F.when(F.length("text") > 0, F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)))
-    parts = texts.select("doc", F.posexplode_outer(F.regexp_extract_all(marked, F.lit(_PARTS), 0)).alias("place", "word"))
-    encoded = encode_words(parts.where("word is not null").select("word").distinct(), pieces, merges)
-    placed = parts.join(encoded, "word", "left").groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")))).alias("parts"))
-    return placed.select(F.col("doc.id").alias(id_column), F.flatten("parts.ids").alias("ids"))
+    context = docs.sparkSession.sparkContext
+    vocabulary = [x.piece for x in pieces.where("piece is not null").select("piece").collect()]
+    joined = context.broadcast({x[i : i + 2] for x in vocabulary for i in range(len(x) - 1)})
+    parts = docs.select(text_column).mapInArrow(_count_parts(joined), "word string, times long")
+    encoded = durable(encode_words(parts, pieces, merges), "encoded-words")
+
+    often = encoded.where(F.size("ids") <= COMMON_LENGTH).orderBy(F.desc("times"), "key").limit(MOST_COMMON).select("key", "ids").toArrow()
+    common = context.broadcast({key: np.array(ids, dtype=np.int32).tobytes() for key, ids in zip(*(x.to_pylist() for x in often.columns), strict=True)})
+
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *document_key(id_column, text_column))
+    rare = texts.select("doc", "tag", "text").mapInArrow(_find_rare(joined, common), "doc long, tag long, key string")
+    rare = rare.join(encoded.select("key", "ids"), "key").groupBy("doc", "tag").agg(F.collect_list(F.struct("key", "ids")).alias("rare"))
+    rows = texts.join(rare, ["doc", "tag"], "left").select("id", "text", "rare")
+    return rows.mapInArrow(_join_parts(joined, common), f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_column)
 
 
 def decode_documents(encoded: DataFrame, pieces: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -162,10 +162,23 @@ def test_pieces_equal_the_library(spark, docs):
     expected = {r.doc_id: r.text or "" for r in texts.collect()}
     assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(t) for i, t in expected.items()}
     assert {r.doc_id: r.text or "" for r in piece_lattice.decode_documents(encoded, pieces).collect()} == expected
-    best = piece_lattice.encode_words(spark.createDataFrame([("ab",)], "word string"), pieces, merges=False).first().ids
+    assert encoded.where("false").columns == ["doc_id", "ids"] and piece_lattice.encode_documents(texts.where("false"), pieces, True).isEmpty()
+    best = piece_lattice.encode_words(spark.createDataFrame([("ab", 1)], "word string, times long"), pieces, merges=False).first().ids
     assert library.decode(best) == "ab"
 
 
+def test_rare_and_very_long_words_are_encoded_whole(spark, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "MOST_COMMON", 20)  # most words go through the joins
+    rng = random.Random(5)
+    # Made up: words of few letters, so that many pieces overlap; words of 10,000 characters; repeated rows.
+    texts = [" ".join("".join(rng.choices("aeinst-=é漢", k=rng.randint(1, 30))) for _ in range(60)) for _ in range(30)]
+    texts += ["a" * 10_000, "".join(rng.choices("abcdefinorst", k=10_000)), "-" * 10_000, " " * 50 + "x", texts[0]]
+    rows = spark.createDataFrame([(i % 33, x, "clash") for i, x in enumerate(texts)], "doc_id long, text string, ids string")
+    encoded = piece_lattice.encode_documents(rows, piece_lattice.read_pieces(spark, PIECES), merges=True)
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    assert sorted((r.doc_id, r.ids) for r in encoded.collect()) == sorted((i % 33, library.encode(x)) for i, x in enumerate(texts))
+
+
 @pytest.mark.parametrize("rows", ["true", "false"])
 def test_pipeline_stages(docs, rows):
     kept = docs.where(rows).withColumn("text", F.concat("text", F.lit(".")))
