@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import compress, filterfalse, repeat
+from operator import add, is_
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from meterbill.llm.shared import durable, in_slices
+from meterbill.llm.shared import durable, in_slices, texts_as_bytes
 from meterbill.llm.suffix_dedup import document_key
 
 SPACE = "▁"  # stands for a space in pieces
@@ -30,8 +32,7 @@ MOST_COMMON, COMMON_LENGTH = 300_000, 60
 #: Different words that a task holds before it starts anew; this bounds its memory.
 MOST_WORDS = 300_000
 
-# No piece goes on after a word or crosses a line break.
-_WORD = re.compile(f"\\n|{SPACE}*[^{SPACE}\\n]+|{SPACE}+")
+_BEFORE_WORD = re.compile(b"(?<! ) ")
 
 
 def read_pieces(spark: SparkSession, model_path: str) -> DataFrame:
@@ -69,7 +70,7 @@ def merge_pieces(length: int, scores: dict[tuple[int, int], float]) -> list[tupl
     place wins. Returns where the pieces of the result start and end.
     """
     end_of, start_of = list(range(1, length + 1)), list(range(-1, length))  # of the piece that starts, or ends, at a place
-    waiting = [(-score, start, start + 1, end) for (start, end), score in scores.items() if end == start + 2]
+    waiting = [(-scores[start, start + 2], start, start + 1, start + 2) for start in range(length - 1) if (start, start + 2) in scores]
     heapify(waiting)
     while waiting:
         _, start, middle, end = heappop(waiting)
@@ -83,18 +84,25 @@ def merge_pieces(length: int, scores: dict[tuple[int, int], float]) -> list[tupl
     return [(start, end) for start, end in enumerate(end_of) if end > 0]
 
 
-def _merge_lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the last two columns, a word's length and its edges, by its ids."""
-    for batch in in_slices(batches):
-        lengths, edges = batch.columns[-2:]
-        starts, ends, scores, ids = (x.to_pylist() for x in edges.flatten().flatten())
-        found, a = [], 0
-        for length, n in zip(lengths.to_pylist(), pa.compute.list_value_length(edges).to_pylist(), strict=True):
-            places = list(zip(starts[a : a + n], ends[a : a + n], strict=True))
-            id_of = dict(zip(places, ids[a : a + n], strict=True))
-            found.append([i for place in merge_pieces(length, dict(zip(places, scores[a : a + n], strict=True))) for i in id_of[place]])
-            a += n
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(found, pa.list_(pa.int32()))], [*batch.schema.names[:-2], "ids"])
+def _merge_lattices(first_byte: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replace a word's length and edges by its ids. An edge without a piece has its character's negative code as id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            key, times, lengths, edges = batch.columns
+            starts, ends, scores, ids = (x.to_numpy(zero_copy_only=False).tolist() for x in edges.flatten().flatten())
+            found, a = [], 0
+            for length, n in zip(lengths.to_pylist(), pa.compute.list_value_length(edges).to_pylist(), strict=True):
+                places = list(zip(starts[a : a + n], ends[a : a + n], strict=True))
+                id_of = dict(zip(places, ids[a : a + n], strict=True))
+                word = [id_of[place] for place in merge_pieces(length, dict(zip(places, scores[a : a + n], strict=True)))]
+                if min(word) < 0:
+                    word = [x for i in word for x in ([i] if i >= 0 else [first_byte + byte for byte in chr(-i).encode()])]
+                found.append(word)
+                a += n
+            yield pa.RecordBatch.from_arrays([key, times, pa.array(found, pa.list_(pa.int32()))], ["key", "times", "ids"])
+
+    return run
 
 
 def joins_by_merges(model_path: str) -> bool:
@@ -128,36 +136,39 @@ def encode_words(words: DataFrame, pieces: DataFrame, merges: bool = False) -> D
     known = F.broadcast(pieces.where("piece is not null").select("piece", "id", "score"))  # bounded by the model's vocabulary
     as_bytes = F.transform(F.sequence(F.lit(1), F.octet_length("piece")), lambda i: F.conv(F.substring(F.hex("piece"), 2 * i - 1, F.lit(2)), 16, 10).cast("int") + first_byte)
     edges = spans.join(known, "piece", "left").where("id is not null or end = start + 1")
-    edge = F.struct("start", "end", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"), F.when(F.col("id").isNull(), as_bytes).otherwise(F.array("id")).alias("ids"))
+    ids = F.coalesce("id", -F.ascii("piece")).alias("id") if merges else F.when(F.col("id").isNull(), as_bytes).otherwise(F.array("id")).alias("ids")
+    edge = F.struct("start", "end", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"), ids)
     lattice = edges.groupBy("key", "times").agg(F.max("end").alias("length"), F.collect_list(edge).alias("edges"))
     if merges:
-        return lattice.mapInArrow(_merge_lattices, "key string, times long, ids array<int>")
+        return lattice.mapInArrow(_merge_lattices(first_byte), "key string, times long, ids array<int>")
     return lattice.select("key", "times", _best_path(F.col("edges"), F.col("length")).alias("ids"))
 
 
-def _key(word: str) -> str:
-    """The key of a word in the result of ``encode_words``."""
-    return word if len(word) <= COMMON_LENGTH else hashlib.sha256(word.encode()).hexdigest()
+def split_words(text: bytes) -> list[bytes]:
+    """The words of a text, each without the first of the spaces before it; the model puts one in front of the text."""
+    text = text.replace(SPACE.encode(), b" ")
+    if b"  " in text or text.startswith(b" "):
+        return _BEFORE_WORD.split(b" " + text)[1:]
+    return text.split(b" ") if text else []
 
 
-def split_words(text: str | None) -> list[str]:
-    """The words of a text as the model sees it: with a space put in front."""
-    return _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-
-def cut_word(word: str, joined: set[str]) -> list[str]:
-    """The parts of a word that can be encoded alone, as no piece has the two characters between which they are cut."""
-    cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined), len(word)]
-    return [word[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+def part_keys(word: bytes, joined: set[str]) -> list[str]:
+    """What the encoded parts of a word are found by."""
+    return [x if len(x) <= COMMON_LENGTH else hashlib.sha256(x.encode()).hexdigest() for x in cut_word(word, joined)]
 
 
-def part_keys(word: str, joined: set[str]) -> list[str]:
-    """What the encoded parts of a word are found by."""
-    return [_key(x) for x in cut_word(word, joined)]
+def cut_word(word: bytes, joined: set[str]) -> list[str]:
+    """The parts of a word that can be encoded alone: no piece has the two characters between which they are cut."""
+    marked = SPACE + word.decode().replace(" ", SPACE)
+    pairs = list(map(add, marked, marked[1:]))
+    if joined.issuperset(pairs):
+        return [marked]
+    cuts = [0, *(i for i, pair in enumerate(pairs, 1) if pair not in joined), len(marked)]
+    return [marked[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def _count_parts(joined: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def counted(words: Counter[str]) -> pa.RecordBatch:
+    def counted(words: Counter[bytes]) -> pa.RecordBatch:
         parts: Counter[str] = Counter()
         for word, times in words.items():
             for part in cut_word(word, joined.value):
@@ -165,9 +176,9 @@ def _count_parts(joined: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iter
         return pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], ["word", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter[str] = Counter()
+        words: Counter[bytes] = Counter()
         for batch in in_slices(batches):
-            for text in batch.column(0).to_pylist():
+            for text in texts_as_bytes(batch.column(0)):
                 words.update(split_words(text))
             if len(words) > MOST_WORDS:
                 yield counted(words)
@@ -181,12 +192,12 @@ def _find_rare(joined: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.Re
     """The parts of each document's words that aren't common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: set[str] = set()
+        known: set[bytes] = set()
         for batch in in_slices(batches):
             rows, found = [], []
-            for row, text in enumerate(batch.column(2).to_pylist()):
+            for row, text in enumerate(texts_as_bytes(batch.column(2))):
                 rare: set[str] = set()
-                for word in set(split_words(text)) - known:
+                for word in set(filterfalse(known.__contains__, split_words(text))):
                     if parts := [x for x in part_keys(word, joined.value) if x not in common.value]:
                         rare.update(parts)
                     else:
@@ -204,18 +215,20 @@ def _join_parts(joined: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.R
     """The ids of each text, from those of common parts and of the document's own rare ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {}
+        known: dict[bytes, bytes] = {}
         for batch in in_slices(batches):
             texts = []
-            for text, rare in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                own = {x["key"]: np.array(x["ids"], dtype=np.int32).tobytes() for x in rare or ()}
+            for text, rare in zip(texts_as_bytes(batch.column(1)), batch.column(2).to_pylist(), strict=True):
                 words = split_words(text)
-                here = {}
-                for word in set(words) - known.keys():
-                    parts = part_keys(word, joined.value)
-                    ids = b"".join([common.value.get(x) or own[x] for x in parts])
-                    (here if any(x in own for x in parts) else known)[word] = ids
-                texts.append(b"".join([known.get(x) or here[x] for x in words]))
+                ids = list(map(known.get, words))
+                if None in ids:
+                    own = {x["key"]: np.array(x["ids"], dtype=np.int32).tobytes() for x in rare or ()}
+                    here = {}
+                    for word in set(compress(words, map(is_, ids, repeat(None)))):
+                        parts = part_keys(word, joined.value)
+                        (known if own.keys().isdisjoint(parts) else here)[word] = b"".join([common.value.get(x) or own[x] for x in parts])
+                    ids = [known.get(x) or here[x] for x in words]
+                texts.append(b"".join(ids))
             if len(known) > MOST_WORDS:
                 known.clear()
             bounds = np.cumsum([0, *map(len, texts)]) // 4
