@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import compress, filterfalse, repeat
-from operator import add, is_
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from meterbill.llm.shared import durable, in_slices, texts_as_bytes
+from meterbill.llm.shared import durable, in_slices
 from meterbill.llm.suffix_dedup import document_key
 
 SPACE = "▁"  # stands for a space in pieces
@@ -29,10 +27,8 @@ BYTES_SCORE = -1e9
 #: The most frequent parts of words, which every worker holds, and the most ids that such a part has. Longer
 #: words are found by their digests, whose 64 characters no shorter word has.
 MOST_COMMON, COMMON_LENGTH = 300_000, 60
-#: Different words that a task holds before it starts anew; this bounds its memory.
-MOST_WORDS = 300_000
-
-_BEFORE_WORD = re.compile(b"(?<! ) ")
+#: Different parts that a task counts before it passes them on.
+MOST_COUNTED = 300_000
 
 
 def read_pieces(spark: SparkSession, model_path: str) -> DataFrame:
@@ -127,7 +123,9 @@ def encode_words(words: DataFrame, pieces: DataFrame, merges: bool = False) -> D
     first_byte = pieces.where("piece is null and content = X'00'").first()["id"]
     n = F.char_length("word")
     key = F.when(n > COMMON_LENGTH, F.sha2("word", 256)).otherwise(F.col("word"))
-    distinct = words.groupBy(key.alias("key")).agg(F.first("word").alias("word"), F.sum("times").alias("times"))
+    # Each word becomes many rows in the tasks that follow, so these stay as many as the session has partitions.
+    spread = words.withColumn("key", key).repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+    distinct = spread.groupBy("key").agg(F.first("word").alias("word"), F.sum("times").alias("times"))
     # From here on rows are short, however long the word: they carry its key and the characters that a piece could cover.
     starts = distinct.select("key", "times", "word", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
     starts = starts.select("key", "times", "start", F.substring("word", F.col("start") + 1, F.lit(longest)).alias("near"))
@@ -144,93 +142,81 @@ def encode_words(words: DataFrame, pieces: DataFrame, merges: bool = False) -> D
     return lattice.select("key", "times", _best_path(F.col("edges"), F.col("length")).alias("ids"))
 
 
-def split_words(text: bytes) -> list[bytes]:
-    """The words of a text, each without the first of the spaces before it; the model puts one in front of the text."""
-    text = text.replace(SPACE.encode(), b" ")
-    if b"  " in text or text.startswith(b" "):
-        return _BEFORE_WORD.split(b" " + text)[1:]
-    return text.split(b" ") if text else []
-
-
-def part_keys(word: bytes, joined: set[str]) -> list[str]:
-    """What the encoded parts of a word are found by."""
-    return [x if len(x) <= COMMON_LENGTH else hashlib.sha256(x.encode()).hexdigest() for x in cut_word(word, joined)]
-
-
-def cut_word(word: bytes, joined: set[str]) -> list[str]:
-    """The parts of a word that can be encoded alone: no piece has the two characters between which they are cut."""
-    marked = SPACE + word.decode().replace(" ", SPACE)
-    pairs = list(map(add, marked, marked[1:]))
-    if joined.issuperset(pairs):
-        return [marked]
-    cuts = [0, *(i for i, pair in enumerate(pairs, 1) if pair not in joined), len(marked)]
-    return [marked[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+class PartCutter:
+    """Cuts text where no piece lies across, so that each part can be encoded alone.
 
+    Holds a table of which character may follow which within a piece; its sides are the
+    different characters in pieces of two or more.
+    """
 
-def _count_parts(joined: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def counted(words: Counter[bytes]) -> pa.RecordBatch:
-        parts: Counter[str] = Counter()
-        for word, times in words.items():
-            for part in cut_word(word, joined.value):
-                parts[part] += times
+    def __init__(self, pieces: list[str]) -> None:
+        pairs = {x[i : i + 2] for x in pieces for i in range(len(x) - 1)}
+        letters = {x: i for i, x in enumerate(sorted({x for pair in pairs for x in pair}), 1)}
+        self._number = np.zeros(0x110000, dtype=np.uint16)
+        self._number[[ord(x) for x in letters]] = list(letters.values())
+        self._joined = np.zeros((len(letters) + 1, len(letters) + 1), dtype=bool)
+        for first, second in pairs:
+            self._joined[letters[first], letters[second]] = True
+
+    def cut(self, text: str | None) -> list[str]:
+        if not text:
+            return []
+        marked = SPACE + text.replace(" ", SPACE)
+        numbers = self._number[np.frombuffer(marked.encode("utf-32-le"), dtype=np.uint32)]
+        cuts = (np.flatnonzero(~self._joined[numbers[:-1], numbers[1:]]) + 1).tolist()
+        return [marked[a:b] for a, b in zip([0, *cuts], [*cuts, len(marked)], strict=True)]
+
+    def keys(self, text: str | None) -> list[str]:
+        """What the encoded parts of a text are found by."""
+        parts = self.cut(text)
+        if max(map(len, parts), default=0) > COMMON_LENGTH:
+            return [x if len(x) <= COMMON_LENGTH else hashlib.sha256(x.encode()).hexdigest() for x in parts]
+        return parts
+
+
+def _count_parts(cutter: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def counted(parts: Counter[str]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], ["word", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter[bytes] = Counter()
+        parts: Counter[str] = Counter()
         for batch in in_slices(batches):
-            for text in texts_as_bytes(batch.column(0)):
-                words.update(split_words(text))
-            if len(words) > MOST_WORDS:
-                yield counted(words)
-                words.clear()
-        yield counted(words)
+            for text in batch.column(0).to_pylist():
+                parts.update(cutter.value.cut(text))
+            if len(parts) > MOST_COUNTED:
+                yield counted(parts)
+                parts.clear()
+        yield counted(parts)
 
     return run
 
 
-def _find_rare(joined: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The parts of each document's words that aren't common."""
+def _find_rare(cutter: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The parts of each document that aren't common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: set[bytes] = set()
+        is_common = common.value.__contains__
         for batch in in_slices(batches):
-            rows, found = [], []
-            for row, text in enumerate(texts_as_bytes(batch.column(2))):
-                rare: set[str] = set()
-                for word in set(filterfalse(known.__contains__, split_words(text))):
-                    if parts := [x for x in part_keys(word, joined.value) if x not in common.value]:
-                        rare.update(parts)
-                    else:
-                        known.add(word)
-                rows += [row] * len(rare)
-                found += rare
-            if len(known) > MOST_WORDS:
-                known.clear()
-            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, 1)), pa.array(found, pa.string())], ["doc", "tag", "key"])
+            rare = [list(set(filterfalse(is_common, cutter.value.keys(text)))) for text in batch.column(2).to_pylist()]
+            rows = pa.array(np.repeat(np.arange(len(rare)), list(map(len, rare))))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array([x for keys in rare for x in keys], pa.string())], ["doc", "tag", "key"])
 
     return run
 
 
-def _join_parts(joined: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _join_parts(cutter: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The ids of each text, from those of common parts and of the document's own rare ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, bytes] = {}
         for batch in in_slices(batches):
             texts = []
-            for text, rare in zip(texts_as_bytes(batch.column(1)), batch.column(2).to_pylist(), strict=True):
-                words = split_words(text)
-                ids = list(map(known.get, words))
-                if None in ids:
-                    own = {x["key"]: np.array(x["ids"], dtype=np.int32).tobytes() for x in rare or ()}
-                    here = {}
-                    for word in set(compress(words, map(is_, ids, repeat(None)))):
-                        parts = part_keys(word, joined.value)
-                        (known if own.keys().isdisjoint(parts) else here)[word] = b"".join([common.value.get(x) or own[x] for x in parts])
-                    ids = [known.get(x) or here[x] for x in words]
+            for text, rare in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                keys = cutter.value.keys(text)
+                ids = map(common.value.get, keys)
+                if rare:
+                    own = {x["key"]: np.array(x["ids"], dtype=np.int32).tobytes() for x in rare}
+                    ids = [x or own[key] for x, key in zip(ids, keys, strict=True)]
                 texts.append(b"".join(ids))
-            if len(known) > MOST_WORDS:
-                known.clear()
             bounds = np.cumsum([0, *map(len, texts)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(texts), dtype=np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "ids"])
@@ -244,7 +230,7 @@ def encode_documents(docs: DataFrame, pieces: DataFrame, merges: bool, id_column
     ``merges`` is what ``joins_by_merges`` says of the model. The model must not change
     text but for a space put in front.
 
-    1. Words are cut where no piece lies across, and each distinct part is encoded once.
+    1. Texts are cut where no piece lies across, and each distinct part is encoded once.
     2. The most frequent parts go to every worker.
     3. The other parts are joined to the documents that have them, and these to the texts.
 
@@ -254,18 +240,18 @@ def encode_documents(docs: DataFrame, pieces: DataFrame, merges: bool, id_column
     """
     context = docs.sparkSession.sparkContext
     vocabulary = [x.piece for x in pieces.where("piece is not null").select("piece").collect()]
-    joined = context.broadcast({x[i : i + 2] for x in vocabulary for i in range(len(x) - 1)})
-    parts = docs.select(text_column).mapInArrow(_count_parts(joined), "word string, times long")
+    cutter = context.broadcast(PartCutter(vocabulary))
+    parts = docs.select(text_column).mapInArrow(_count_parts(cutter), "word string, times long")
     encoded = durable(encode_words(parts, pieces, merges), "encoded-words")
 
     often = encoded.where(F.size("ids") <= COMMON_LENGTH).orderBy(F.desc("times"), "key").limit(MOST_COMMON).select("key", "ids").toArrow()
     common = context.broadcast({key: np.array(ids, dtype=np.int32).tobytes() for key, ids in zip(*(x.to_pylist() for x in often.columns), strict=True)})
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *document_key(id_column, text_column))
-    rare = texts.select("doc", "tag", "text").mapInArrow(_find_rare(joined, common), "doc long, tag long, key string")
+    rare = texts.select("doc", "tag", "text").mapInArrow(_find_rare(cutter, common), "doc long, tag long, key string")
     rare = rare.join(encoded.select("key", "ids"), "key").groupBy("doc", "tag").agg(F.collect_list(F.struct("key", "ids")).alias("rare"))
     rows = texts.join(rare, ["doc", "tag"], "left").select("id", "text", "rare")
-    return rows.mapInArrow(_join_parts(joined, common), f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(_join_parts(cutter, common), f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_column)
 
 
 def decode_documents(encoded: DataFrame, pieces: DataFrame, id_column: str = "doc_id") -> DataFrame:
