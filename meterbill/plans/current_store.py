@@ -1,7 +1,8 @@
 """The current-usage table: one row per usage id, laid out by usage month, kept up to date by loads.
 
 Each load (a batch of newly arrived rows, or a streaming micro-batch) is
-merged by id: the stored versions of the load's ids are read back, the
+merged by id: an index tells which months hold the load's ids (see
+``plans.id_index``), their stored versions are read back from there, the
 latest version wins (ids whose latest rows disagree are kept with a flag and
 not shown, as in ``current.dedup_latest``), and only the usage months touched by old or new
 versions are rewritten.  A correction can move an id to another month; both
@@ -22,8 +23,9 @@ from pyspark.sql import types as T
 from meterbill import schema as S
 from meterbill.functions import periods as P
 from meterbill.operators.current import latest_versions
+from meterbill.plans.id_index import PLACE, PLACES, find_places, moved_places, periods_in
 from meterbill.plans.period_tables import PeriodTables, StoredTable
-from meterbill.session import new_work_dir
+from meterbill.session import written
 
 STORED = T.StructType([*S.USAGE.fields, T.StructField("vc_year", S.PERIOD), T.StructField("vc_month", S.PERIOD)])
 #: As stored: ambiguous ids have a flag, and usage without a date lies in year 0, month 0.
@@ -33,7 +35,7 @@ _KEPT = T.StructType([*S.USAGE.fields, T.StructField("conflict", T.BooleanType()
 class CurrentUsage:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.tables = PeriodTables(spark, root, {"usage": StoredTable("usage", _KEPT, ("vc_year", "vc_month"))})
+        self.tables = PeriodTables(spark, root, {"usage": StoredTable("usage", _KEPT, ("vc_year", "vc_month")), "places": PLACES})
 
     def read(self) -> DataFrame:
         """The current row of every unambiguous id."""
@@ -47,22 +49,21 @@ class CurrentUsage:
 
     def merge(self, rows: DataFrame) -> list[tuple[int, int]]:
         """Upsert ``rows`` (raw usage) by id; returns the usage months rewritten, (0, 0) for usage without a date."""
-        staged = new_work_dir(self.spark, "usage-load")
-        rows.select(*S.USAGE_COLUMNS).write.parquet(staged)
-        new = self.spark.read.schema(S.USAGE).parquet(staged)
-        stored = self.tables.read("usage")
+        new = written(rows.select(*S.USAGE_COLUMNS), "usage-load")
+        stored = self.tables.snapshot()
         ids = new.select("id").distinct()
-        old = stored.join(ids, "id", "left_semi")
+        places = written(find_places(stored, ids), "usage-places")
+        held = periods_in(places, PLACE)
+        old = stored.read("usage", held).join(ids, "id", "left_semi")
         versions = old.select(*S.USAGE_COLUMNS, "conflict").unionByName(new.withColumn("conflict", F.lit(False)))
-        merged = P.with_period_columns(latest_versions(versions)).fillna(0, list(S.USAGE_PERIOD))
-        months = old.select("vc_year", "vc_month").unionByName(merged.select("vc_year", "vc_month")).distinct()
-        touched = sorted((r.vc_year, r.vc_month) for r in months.collect())
+        merged = written(P.with_period_columns(latest_versions(versions)).fillna(0, list(S.USAGE_PERIOD)), "merged-usage")
+        touched = sorted({*held, *periods_in(merged, S.USAGE_PERIOD)})
         if touched:
-            in_touched = F.struct(*S.USAGE_PERIOD).isin([F.struct(F.lit(y).alias("vc_year"), F.lit(m).alias("vc_month")) for y, m in touched])
-            keep = stored.where(in_touched).join(ids, "id", "left_anti")
-            run = self.tables.write({"usage": keep.unionByName(merged.select(*keep.columns))})
+            keep = stored.read("usage", touched).join(ids, "id", "left_anti")
+            index, blocks = moved_places(stored, places, merged.select("id", *(F.col(c).alias(p) for c, p in zip(S.USAGE_PERIOD, PLACE, strict=True))))
+            run = self.tables.write({"usage": keep.unionByName(merged.select(*keep.columns)), "places": index})
             latest = new.agg(F.max("loaded_at").cast("string")).first()[0]
-            self.tables.replace(run, ["usage"], touched, note=max(latest, self.applied_watermark() or latest))
+            self.tables.replace(run, {"usage": touched, "places": blocks}, note=max(latest, self.applied_watermark() or latest))
         return touched
 
 

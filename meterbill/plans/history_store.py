@@ -10,8 +10,9 @@ from meterbill import schema as S
 from meterbill.functions import periods as P
 from meterbill.operators.current import PAYLOAD
 from meterbill.operators.history import ADJUSTMENT_KEYS, VERSION_COLUMNS, adjustments, version_history
+from meterbill.plans.id_index import PLACE, PLACES, find_places, moved_places, periods_in
 from meterbill.plans.period_tables import PeriodTables, StoredTable
-from meterbill.session import new_work_dir
+from meterbill.session import written
 
 _LOAD_MONTH = ("from_year", "from_month")
 _PERIODS = [T.StructField(x, S.PERIOD) for x in _LOAD_MONTH]
@@ -22,7 +23,7 @@ class UsageHistory:
     """Every version of each usage record, partitioned by the month in which it was loaded."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.tables = PeriodTables(spark, root, {"versions": StoredTable("versions", T.StructType([*_VERSION.fields, *_PERIODS]), _LOAD_MONTH)})
+        self.tables = PeriodTables(spark, root, {"versions": StoredTable("versions", T.StructType([*_VERSION.fields, *_PERIODS]), _LOAD_MONTH), "places": PLACES})
 
     def read(self) -> DataFrame:
         return self.tables.read("versions").select(*VERSION_COLUMNS)
@@ -37,26 +38,28 @@ class UsageHistory:
 
         Loads are added whole and in order of ``loaded_at``, so adding one again changes
         nothing. An id's valid version is all that its next one depends on. Only the
-        months of replaced and new versions are written.
+        months of replaced and new versions are read and written; an index tells which hold
+        an id's last version.
         """
         last = self.tables.log().agg(F.max("note")).first()[0]
         new = raw if last is None else raw.where(F.col("loaded_at") > F.expr(f"TIMESTAMP_NTZ '{last}'"))
         latest = new.agg(F.max("loaded_at").cast("string")).first()[0]
         if latest is None:
             return
-        stored = self.tables.read("versions")
-        valid = stored.where(F.col("valid_to").isNull()).join(new.select("id").distinct(), "id", "left_semi")
+        stored = self.tables.snapshot()
+        ids = new.select("id").distinct()
+        places = written(find_places(stored, ids), "version-places")
+        valid = stored.read("versions", periods_in(places, PLACE)).where(F.col("valid_to").isNull()).join(ids, "id", "left_semi")
         # The valid version stands for the id's earlier deliveries.
         earlier = valid.select("id", *PAYLOAD, F.col("valid_from").alias("loaded_at"))
-        changed = P.with_period_columns(version_history(earlier.unionByName(new.select(*earlier.columns))), "valid_from", _LOAD_MONTH)
-        path = new_work_dir(stored.sparkSession, "usage-versions")
-        changed.write.parquet(path)
-        changed = stored.sparkSession.read.schema(changed.schema).parquet(path)
-        months = [tuple(r) for r in changed.select(*_LOAD_MONTH).distinct().collect()]
-        in_months = F.struct(*_LOAD_MONTH).isin([F.struct(F.lit(y).alias(_LOAD_MONTH[0]), F.lit(m).alias(_LOAD_MONTH[1])) for y, m in months])
-        others = stored.where(in_months).join(changed.select("id", "valid_from"), ["id", "valid_from"], "left_anti")
-        run = self.tables.write({"versions": others.select(*changed.columns).unionByName(changed)})
-        self.tables.replace(run, ["versions"], months, note=latest)
+        versions = version_history(earlier.unionByName(new.select(*earlier.columns)))
+        changed = written(P.with_period_columns(versions, "valid_from", _LOAD_MONTH), "usage-versions")
+        months = periods_in(changed, _LOAD_MONTH)
+        others = stored.read("versions", months).join(changed.select("id", "valid_from"), ["id", "valid_from"], "left_anti")
+        last_month = changed.groupBy("id").agg(F.max(F.struct(*(F.col(c).alias(p) for c, p in zip(_LOAD_MONTH, PLACE, strict=True)))).alias("place"))
+        index, blocks = moved_places(stored, places, last_month.select("id", "place.*"))
+        run = self.tables.write({"versions": others.select(*changed.columns).unionByName(changed), "places": index})
+        self.tables.replace(run, {"versions": months, "places": blocks}, note=latest)
 
 
 _LINES = T.StructType([
@@ -85,12 +88,10 @@ class Adjustments:
 
     def issue(self, raw: DataFrame, billed_until: str, year: int, month: int) -> None:
         """Store the lines that ``operators.history.adjustments`` finds."""
-        spark, path = raw.sparkSession, new_work_dir(raw.sparkSession, "adjustments")
-        adjustments(raw, billed_until, year, month).write.parquet(path)
         run = {"billed_until": F.lit(billed_until), "up_to": F.lit(f"{year:04d}-{month:02d}")}
-        lines = spark.read.parquet(path).withColumns(run)
+        lines = written(adjustments(raw, billed_until, year, month), "adjustments").withColumns(run)
         stored = self.read()
         mine = (F.col("billed_until") == run["billed_until"]) & (F.col("up_to") == run["up_to"])
         months = stored.where(mine).select("vc_year", "vc_month").union(lines.select("vc_year", "vc_month")).distinct()
         others = stored.where(~mine).join(F.broadcast(months), ["vc_year", "vc_month"], "left_semi")  # a row for each month
-        self.tables.replace(self.tables.write({"lines": others.unionByName(lines)}), ["lines"], [tuple(r) for r in months.collect()])
+        self.tables.replace(self.tables.write({"lines": others.unionByName(lines)}), {"lines": periods_in(months, S.USAGE_PERIOD)})

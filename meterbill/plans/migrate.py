@@ -47,7 +47,7 @@ def migrate(spark: SparkSession, root: str, totals: DataFrame, subtotals: DataFr
         rows.write.parquet(f"{path}/{name}")
         levels[name] = spark.read.schema(rows.schema).parquet(f"{path}/{name}")
     aside = PeriodTables(spark, f"{root}/set_aside", SET_ASIDE)
-    aside.replace(aside.write({t: levels[t].where("reason IS NOT NULL") for t in BILLS}), BILLS, None)
+    aside.replace(aside.write({t: levels[t].where("reason IS NOT NULL") for t in BILLS}), dict.fromkeys(BILLS))
     moved = {t: levels[t].where("reason IS NULL").drop("reason") for t in BILLS}
     BillStore(spark, f"{root}/bills").publish(moved | {"log_missing_prices": normalize_log(log)}, None, note="imported")
     return aside.read_all()

@@ -64,8 +64,8 @@ class PeriodTables:
         """A table's rows in a run, visible or not."""
         return self._open(name, [f"{self.root}/data/run={run}"]).where(F.col("table") == name).select(*self._columns(name))
 
-    def replace(self, run: str, names: Iterable[str], periods: Iterable[Period] | None, note: str | None = None) -> None:
-        """Make a run's rows the whole content of ``periods`` in the named tables, all at once.
+    def replace(self, run: str, periods_of: dict[str, Iterable[Period] | None], note: str | None = None) -> None:
+        """Make a run's rows the whole content of the given periods of each table, all at once.
 
         A period without rows in the run becomes empty. None stands for all periods.
         """
@@ -74,9 +74,12 @@ class PeriodTables:
         filled = {tuple(r) for r in found.select("table", "year", "month").distinct().collect()}
         latest = self._latest()
         number = 1 + max((r.number for r in latest), default=0)
-        if periods is None:
-            periods = {(y, m) for _, y, m in filled} | {(r.year, r.month) for r in latest}
-        rows = [(number, run, name, y, m, (name, y, m) in filled, note) for name in names for y, m in dict.fromkeys(periods)]
+        every_period = {(y, m) for _, y, m in filled} | {(r.year, r.month) for r in latest}
+        rows = [
+            (number, run, name, y, m, (name, y, m) in filled, note)
+            for name, periods in periods_of.items()
+            for y, m in dict.fromkeys(every_period if periods is None else periods)
+        ]
         if rows:
             self.spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").json(f"{self.root}/log")
 
@@ -102,18 +105,33 @@ class PeriodTables:
         source = {year: "year", month: "month"}
         return [F.col(source.get(f.name, f.name)).alias(f.name) for f in self.tables[name].schema.fields]
 
-    def read_all(self) -> dict[str, DataFrame]:
+    def snapshot(self) -> Snapshot:
         """All tables as one change left them, whatever is written later."""
         folder = {None: "__HIVE_DEFAULT_PARTITION__"}
-        paths: dict[str, list[str]] = {name: [] for name in self.tables}
+        paths: dict[str, dict[Period, str]] = {name: {} for name in self.tables}
         for r in self._latest():
             if r.filled:
-                paths[r.table].append(f"{self.root}/data/run={r.run}/table={r.table}/year={folder.get(r.year, r.year)}/month={folder.get(r.month, r.month)}")
-        return {
-            name: self._open(name, sorted(found)).select(*self._columns(name)) if found else self.spark.createDataFrame([], self.tables[name].schema)
-            for name, found in paths.items()
-        }
+                paths[r.table][r.year, r.month] = f"{self.root}/data/run={r.run}/table={r.table}/year={folder.get(r.year, r.year)}/month={folder.get(r.month, r.month)}"
+        return Snapshot(self, paths)
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table of one snapshot."""
+        now = self.snapshot()
+        return {name: now.read(name) for name in self.tables}
 
     def read(self, name: str) -> DataFrame:
-        """One table; to compare several, take them from one ``read_all``."""
-        return self.read_all()[name]
+        """One table; to compare several, take them from one snapshot."""
+        return self.snapshot().read(name)
+
+
+class Snapshot:
+    def __init__(self, tables: PeriodTables, paths: dict[str, dict[Period, str]]):
+        self._tables, self._paths = tables, paths
+
+    def read(self, name: str, periods: Iterable[Period] | None = None) -> DataFrame:
+        """A table's rows. Of ``periods``, if given; then the files of others aren't even listed."""
+        paths = self._paths[name]
+        found = sorted(paths[p] for p in (paths if periods is None else set(periods)) if p in paths)
+        if not found:
+            return self._tables.spark.createDataFrame([], self._tables.tables[name].schema)
+        return self._tables._open(name, found).select(*self._tables._columns(name))

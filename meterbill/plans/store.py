@@ -74,7 +74,7 @@ class BillStore:
         run = self.tables.write({t: contents[t] for t in self.tables.tables})
         if check is not None:
             check({t: self.tables.written(run, t) for t in STORED})
-        self.tables.replace(run, self.tables.tables, periods, note)
+        self.tables.replace(run, dict.fromkeys(self.tables.tables, periods), note)
         return run
 
     def runs(self) -> DataFrame:
