@@ -80,14 +80,42 @@ def _find_sections(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
+def shared_bytes(data: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray:
+    """For each place in the list, how many bytes from there on equal those of the place before it, up to ``most``."""
+    padded = np.append(data, np.zeros(most, dtype=np.uint8))
+    shared, same = np.zeros(len(starts), dtype=np.int32), np.arange(1, len(starts))
+    for n in range(most):
+        same = same[padded[starts[same] + n] == padded[starts[same - 1] + n]]
+        shared[same] += 1
+    return shared
+
+
+class RangeMinima:
+    """The smallest value between any two places, from the minima of all ranges whose size is a power of two."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._levels = np.empty((max(1, len(values).bit_length()), len(values)), dtype=values.dtype)
+        self._levels[0] = values
+        for i in range(1, len(self._levels)):
+            half, below = 1 << (i - 1), self._levels[i - 1]
+            self._levels[i] = below
+            np.minimum(below[:-half], below[half:], out=self._levels[i][:-half])
+
+    def between(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """Both ends count."""
+        level = np.frexp(lasts - firsts + 1)[1] - 1
+        return np.minimum(self._levels[level, firsts], self._levels[level, lasts + 1 - (1 << level)])
+
+
 def repeated_windows(parts: list[bytes], length: int) -> list[np.ndarray]:
     """For each part, the starts of its windows of ``length`` bytes that occur anywhere else in the parts.
 
     Parts are cut into phrases where 8 bytes hash suitably, so that equal text is cut
     equally. Phrases are numbered in sorted order, and the suffixes of the sequence of
-    phrases are sorted. A window belongs to the order by its bytes up to the first cut
-    that lies in it alone, then by the rank of the phrases that follow. Equal windows
-    are then neighbours.
+    phrases are sorted. A window belongs to the order by its bytes up to its first cut
+    after 8 bytes, then by the rank of the phrases that follow. Equal windows are then
+    neighbours, and neighbours are equal if their suffixes have a common prefix that
+    reaches the window's end.
     """
     data = np.frombuffer(b"".join(parts), dtype=np.uint8)
     sizes = np.array([len(x) for x in parts])
@@ -106,23 +134,28 @@ def repeated_windows(parts: list[bytes], length: int) -> list[np.ndarray]:
     symbols = np.ones(len(phrases) + len(parts) + 1, dtype=np.int64)
     symbols[places] = [number[x] for x in phrases]
     symbols[-1] = 0
-    order = suffix_array(symbols.tolist())
-    rank = np.empty(len(order), dtype=np.int64)
+    phrase_at = np.full(len(symbols), -1)
+    phrase_at[places] = np.arange(len(phrases))
+    order = phrase_at[suffix_array(symbols.tolist())]
+    order = order[order >= 0]
+    rank = np.zeros(len(phrases) + 1, dtype=np.int64)  # of the suffix from each cut on
     rank[order] = np.arange(len(order))
-    rank_at = np.append(rank[places], 0)  # of the suffix from each cut on
+    common = RangeMinima(shared_bytes(data, cuts[order], length))
 
     part = np.repeat(np.arange(len(parts)), np.maximum(sizes - length + 1, 0))
     starts = np.arange(len(part)) - np.searchsorted(part, part) + (ends - sizes)[part]
     following = np.searchsorted(cuts, starts + 8)
     alone = cuts[following] >= starts + length
     heads = hashes.ranges(starts, np.where(alone, starts + length, cuts[following]))
-    then = np.where(alone, -1, rank_at[following])
-    sorted_by = np.lexsort((then, heads))
-    windows = hashes.windows(length)[starts[sorted_by]]
-    same = windows[1:] == windows[:-1]
+    sorted_by = np.lexsort((np.where(alone, -1, rank[following]), heads))
+    before, after = sorted_by[:-1], sorted_by[1:]
+    same = heads[before] == heads[after]
+    ranked = np.flatnonzero(same & ~alone[after])
+    rest = (starts + length - cuts[following])[after[ranked]]
+    same[ranked] = common.between(rank[following[before[ranked]]] + 1, rank[following[after[ranked]]]) >= rest
     repeated = np.zeros(len(starts), dtype=bool)
-    repeated[sorted_by[1:][same]] = True
-    repeated[sorted_by[:-1][same]] = True
+    repeated[before[same]] = True
+    repeated[after[same]] = True
     bounds = np.searchsorted(part, np.arange(len(parts) + 1))
     return [np.flatnonzero(repeated[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
@@ -261,7 +294,8 @@ def measure_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     1. Windows that may be equal share an anchor; anchors seen once are dropped.
     2. Equal sections around an anchor are collapsed and counted.
-    3. The suffixes of the sections that are left are sorted, bucket by bucket.
+    3. The suffixes of the sections that are left are sorted, bucket by bucket;
+       the common prefixes of neighbours tell what is repeated.
        Anchors with more than MOST_VARIANTS different sections are counted
        window by window instead.
 

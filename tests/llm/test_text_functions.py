@@ -27,8 +27,8 @@ def test_suffix_array_sorts_suffixes():
 
 def test_repeated_windows_match_counting():
     random.seed(2)
-    for _ in range(30):
-        pieces = [bytes(random.choices(b"ab c", k=random.randint(1, 300))) for _ in range(4)]
+    for letters in [b"ab c", b"\0a", bytes(range(256))] * 15:
+        pieces = [bytes(random.choices(letters, k=random.randint(1, 300))) for _ in range(4)]
         parts = [b"".join(random.choices(pieces, k=3)) for _ in range(6)] + [b"a" * 350]
         counts = Counter(x[i : i + 200] for x in parts for i in range(len(x) - 199))
         expected = [[i for i in range(len(x) - 199) if counts[x[i : i + 200]] > 1] for x in parts]
