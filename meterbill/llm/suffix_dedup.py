@@ -238,14 +238,14 @@ def repeated_spans(docs: DataFrame, id_column: str, text_column: str, length: in
     # Equal sections collapse into one before anything is sorted.
     place = F.struct("doc", "tag", "start", "windows")
     variants = durable(every.groupBy("bucket", "content").agg(F.count("*").alias("times"), F.min(place).alias("place")), "variants")
-    buckets = variants.groupBy("bucket").agg(F.count("*").alias("variants")).where("variants > 1")
+    buckets = durable(variants.groupBy("bucket").agg(F.count("*").alias("variants")).where("variants > 1"), "buckets")
     wanted = variants.join(buckets, "bucket").select(
         "place.doc", "place.tag", F.struct("bucket", "content", F.col("place.start").alias("start"), (F.col("place.start") + F.col("place.windows") + length - 1).alias("end")).alias("section")
     )
     wanted = wanted.groupBy("doc", "tag").agg(F.collect_list("section").alias("wanted"))
     parts = texts.join(wanted, ["doc", "tag"]).select("text", "wanted")
     parts = durable(parts.mapInArrow(_cut_out, f"{SECTION}, part binary"), "parts")
-    crowded = durable(buckets.where(F.col("variants") > MOST_VARIANTS).select("bucket"), "crowded")
+    crowded = buckets.where(F.col("variants") > MOST_VARIANTS).select("bucket")
     found = parts.join(crowded, "bucket", "left_anti").repartition("bucket").sortWithinPartitions("bucket", "content").mapInArrow(_sort_buckets(length), f"{SECTION}, {RUNS}")
     if not crowded.isEmpty():
         found = found.union(_from_crowded(parts.join(crowded, "bucket", "left_semi"), length))
