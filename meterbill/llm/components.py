@@ -13,10 +13,11 @@ def _to_smallest(edges: DataFrame, only_smaller: bool) -> DataFrame:
 
     With ``only_smaller`` a node sees just its smaller neighbours; otherwise it
     sees all, and moves the larger ones. Smallest neighbours come from an
-    aggregate, so a node with very many links is reduced before the shuffle.
+    aggregate, so a node with very many links is reduced before the shuffle. They
+    are written before the join, so that Spark can split such a node's links there.
     """
     seen = edges if only_smaller else edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    least = durable(seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least-neighbours")
     joined = seen.join(least, "a")
     if only_smaller:
         moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", F.col("least").alias("b")))
