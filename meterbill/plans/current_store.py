@@ -25,7 +25,7 @@ from meterbill.functions import periods as P
 from meterbill.operators.current import latest_versions
 from meterbill.plans.id_index import PLACE, PLACES, find_places, moved_places, periods_in
 from meterbill.plans.period_tables import PeriodTables, StoredTable
-from meterbill.session import written
+from meterbill.session import matched, tasks_for, written
 
 STORED = T.StructType([*S.USAGE.fields, T.StructField("vc_year", S.PERIOD), T.StructField("vc_month", S.PERIOD)])
 #: As stored: ambiguous ids have a flag, and usage without a date lies in year 0, month 0.
@@ -51,17 +51,20 @@ class CurrentUsage:
         """Upsert ``rows`` (raw usage) by id; returns the usage months rewritten, (0, 0) for usage without a date."""
         new = written(rows.select(*S.USAGE_COLUMNS), "usage-load")
         stored = self.tables.snapshot()
-        ids = new.select("id").distinct()
+        tasks = tasks_for(new)
+        ids = written(new.select("id").repartition(tasks, "id").distinct(), "usage-ids")
         places = written(find_places(stored, ids), "usage-places")
         held = periods_in(places, PLACE)
-        old = stored.read("usage", held).join(ids, "id", "left_semi")
+        old = matched(stored.read("usage", held), ids, "left_semi", "id")
         versions = old.select(*S.USAGE_COLUMNS, "conflict").unionByName(new.withColumn("conflict", F.lit(False)))
-        merged = written(P.with_period_columns(latest_versions(versions)).fillna(0, list(S.USAGE_PERIOD)), "merged-usage")
+        latest = latest_versions(versions.repartition(tasks, "id"))
+        run = self.tables.write({"usage": P.with_period_columns(latest).fillna(0, list(S.USAGE_PERIOD))})
+        merged = self.tables.written(run, "usage")
         touched = sorted({*held, *periods_in(merged, S.USAGE_PERIOD)})
         if touched:
-            keep = stored.read("usage", touched).join(ids, "id", "left_anti")
-            index, blocks = moved_places(stored, places, merged.select("id", *(F.col(c).alias(p) for c, p in zip(S.USAGE_PERIOD, PLACE, strict=True))))
-            run = self.tables.write({"usage": keep.unionByName(merged.select(*keep.columns)), "places": index})
+            keep = matched(stored.read("usage", touched), ids, "left_anti", "id")
+            index, blocks = moved_places(stored, places, merged.select("id", *(F.col(c).alias(p) for c, p in zip(S.USAGE_PERIOD, PLACE, strict=True))), tasks)
+            self.tables.write({"usage": keep, "places": index}, run)
             latest = new.agg(F.max("loaded_at").cast("string")).first()[0]
             self.tables.replace(run, {"usage": touched, "places": blocks}, note=max(latest, self.applied_watermark() or latest))
         return touched

@@ -12,7 +12,7 @@ from meterbill.operators.current import PAYLOAD
 from meterbill.operators.history import ADJUSTMENT_KEYS, VERSION_COLUMNS, adjustments, version_history
 from meterbill.plans.id_index import PLACE, PLACES, find_places, moved_places, periods_in
 from meterbill.plans.period_tables import PeriodTables, StoredTable
-from meterbill.session import written
+from meterbill.session import tasks_for, written
 
 _LOAD_MONTH = ("from_year", "from_month")
 _PERIODS = [T.StructField(x, S.PERIOD) for x in _LOAD_MONTH]
@@ -57,7 +57,7 @@ class UsageHistory:
         months = periods_in(changed, _LOAD_MONTH)
         others = stored.read("versions", months).join(changed.select("id", "valid_from"), ["id", "valid_from"], "left_anti")
         last_month = changed.groupBy("id").agg(F.max(F.struct(*(F.col(c).alias(p) for c, p in zip(_LOAD_MONTH, PLACE, strict=True)))).alias("place"))
-        index, blocks = moved_places(stored, places, last_month.select("id", "place.*"))
+        index, blocks = moved_places(stored, places, last_month.select("id", "place.*"), tasks_for(ids))
         run = self.tables.write({"versions": others.select(*changed.columns).unionByName(changed), "places": index})
         self.tables.replace(run, {"versions": months, "places": blocks}, note=latest)
 

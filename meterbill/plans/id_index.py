@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from meterbill import schema as S
 from meterbill.plans.period_tables import Period, Snapshot, StoredTable
+from meterbill.session import matched, written
 
 #: A block has 2 ** BLOCK_BITS ids, and 2 ** GROUP_BITS blocks share a folder.
 BLOCK_BITS, GROUP_BITS = 26, 16
@@ -37,15 +38,19 @@ def periods_in(rows: DataFrame, columns: Sequence[str]) -> list[Period]:
 
 def find_places(stored: Snapshot, ids: DataFrame) -> DataFrame:
     """``id, in_year, in_month`` of those ``ids`` (unique) that are stored."""
-    return stored.read("places", periods_in(_with_block(ids), _BLOCK)).join(ids, "id", "left_semi").select("id", *PLACE)
+    return matched(stored.read("places", periods_in(_with_block(ids), _BLOCK)), ids, "left_semi", "id").select("id", *PLACE)
 
 
-def moved_places(stored: Snapshot, before: DataFrame, now: DataFrame) -> tuple[DataFrame, list[Period]]:
+def moved_places(stored: Snapshot, before: DataFrame, now: DataFrame, tasks: int) -> tuple[DataFrame, list[Period]]:
     """The new content of all blocks in which an id is new or has moved, and these blocks.
 
     ``before`` is what ``find_places`` gave for the ids of ``now``, which has the same columns.
+    They are compared in ``tasks`` tasks.
     """
-    moved = _with_block(now.join(before, ["id", *PLACE], "left_anti"))
+    place = F.struct(*PLACE)
+    held = before.select("id", place.alias("held")).repartition(tasks, "id")
+    changed = now.repartition(tasks, "id").join(held, "id", "left").where(~place.eqNullSafe(F.col("held"))).drop("held")
+    moved = written(_with_block(changed), "moved-ids")
     blocks = periods_in(moved, _BLOCK)
-    others = stored.read("places", blocks).join(moved, "id", "left_anti")
-    return others.unionByName(moved), blocks
+    others = matched(stored.read("places", blocks), moved, "left_anti", "id")
+    return others.unionByName(moved.repartition(tasks, "id")), blocks

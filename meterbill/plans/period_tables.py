@@ -48,16 +48,19 @@ class PeriodTables:
         self.tables = tables
 
     # -- writing ----------------------------------------------------------
-    def write(self, contents: dict[str, DataFrame]) -> str:
-        """Write the new rows of some tables in one job, not yet visible; returns the run's name."""
-        run = f"r{uuid.uuid4().hex}"
+    def write(self, contents: dict[str, DataFrame], run: str | None = None) -> str:
+        """Write the new rows of some tables in one job, not yet visible; returns the run's name.
+
+        With ``run``, they are added to those that this run wrote before.
+        """
+        run = run or f"r{uuid.uuid4().hex}"
         stacked = None
         for name, rows in contents.items():
             table = self.tables[name]
             year, month = table.partitions
             part = rows.select(*[f.name for f in table.data_fields], F.lit(name).alias("table"), F.col(year).alias("year"), F.col(month).alias("month"))
             stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
-        stacked.write.partitionBy("table", "year", "month").parquet(f"{self.root}/data/run={run}")
+        stacked.write.mode("append").partitionBy("table", "year", "month").parquet(f"{self.root}/data/run={run}")
         return run
 
     def written(self, run: str, name: str) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import rows_of
+from meterbill import session
 from meterbill.jobs.usage import usages
 from meterbill.operators.current import dedup_latest
 from meterbill.plans.current_store import CurrentUsage
+from meterbill.plans.history_store import UsageHistory
 from meterbill.plans.id_index import BLOCK_BITS
 from meterbill.plans.period_tables import PeriodTables, Snapshot
 
@@ -76,3 +78,20 @@ def test_index_agrees_with_the_table_after_many_loads(spark, workdir):
         store.merge(raw.where(f"loaded_at >= '{first}' AND loaded_at < '{last}'"))
     assert rows_of(store.read().drop("vc_year", "vc_month")) == rows_of(dedup_latest(raw).select(*raw.columns))
     assert rows_of(store.tables.read("places").select("id", "in_year", "in_month")) == rows_of(store.tables.read("usage").select("id", "vc_year", "vc_month"))
+
+
+@pytest.mark.parametrize("table", ["usage"])
+def test_a_task_takes_few_rows_however_large_a_load_is(spark, workdir, monkeypatch, table):
+    monkeypatch.setattr(session, "TASK_ROWS", 400, raising=False)
+    raw = usages(spark, data_dir("sf0.001"))
+    assert raw.count() > 4000
+    if table == "usage":
+        tables, add = (store := CurrentUsage(spark, workdir)).tables, store.merge
+    else:
+        tables, add = (store := UsageHistory(spark, workdir)).tables, store.add
+    for rows in (raw.where("loaded_at < '2024-03'"), raw.where("loaded_at >= '2024-03'")):
+        add(rows)
+    for name in (table, "places"):
+        # A task's files of one write have its number and the write's id in their names.
+        files = tables.read(name).groupBy(F.regexp_extract(F.input_file_name(), r"(part-\d+-[0-9a-f-]+)", 1)).count()
+        assert files.agg(F.max("count")).first()[0] < 600
