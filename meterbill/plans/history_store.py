@@ -12,7 +12,7 @@ from meterbill.operators.current import PAYLOAD
 from meterbill.operators.history import ADJUSTMENT_KEYS, VERSION_COLUMNS, adjustments, version_history
 from meterbill.plans.id_index import PLACE, PLACES, find_places, moved_places, periods_in
 from meterbill.plans.period_tables import PeriodTables, StoredTable
-from meterbill.session import tasks_for, written
+from meterbill.session import matched, tasks_for, written
 
 _LOAD_MONTH = ("from_year", "from_month")
 _PERIODS = [T.StructField(x, S.PERIOD) for x in _LOAD_MONTH]
@@ -47,18 +47,20 @@ class UsageHistory:
         if latest is None:
             return
         stored = self.tables.snapshot()
-        ids = new.select("id").distinct()
+        tasks = tasks_for(new)
+        ids = written(new.select("id").repartition(tasks, "id").distinct(), "version-ids")
         places = written(find_places(stored, ids), "version-places")
-        valid = stored.read("versions", periods_in(places, PLACE)).where(F.col("valid_to").isNull()).join(ids, "id", "left_semi")
+        valid = matched(stored.read("versions", periods_in(places, PLACE)).where(F.col("valid_to").isNull()), ids, "left_semi", "id")
         # The valid version stands for the id's earlier deliveries.
         earlier = valid.select("id", *PAYLOAD, F.col("valid_from").alias("loaded_at"))
-        versions = version_history(earlier.unionByName(new.select(*earlier.columns)))
-        changed = written(P.with_period_columns(versions, "valid_from", _LOAD_MONTH), "usage-versions")
+        versions = version_history(earlier.unionByName(new.select(*earlier.columns)).repartition(tasks, "id"))
+        run = self.tables.write({"versions": P.with_period_columns(versions, "valid_from", _LOAD_MONTH)})
+        changed = self.tables.written(run, "versions")
         months = periods_in(changed, _LOAD_MONTH)
-        others = stored.read("versions", months).join(changed.select("id", "valid_from"), ["id", "valid_from"], "left_anti")
-        last_month = changed.groupBy("id").agg(F.max(F.struct(*(F.col(c).alias(p) for c, p in zip(_LOAD_MONTH, PLACE, strict=True)))).alias("place"))
-        index, blocks = moved_places(stored, places, last_month.select("id", "place.*"), tasks_for(ids))
-        run = self.tables.write({"versions": others.select(*changed.columns).unionByName(changed), "places": index})
+        others = matched(stored.read("versions", months), changed, "left_anti", "id", "valid_from")
+        last_month = changed.repartition(tasks, "id").groupBy("id").agg(F.max(F.struct(*(F.col(c).alias(p) for c, p in zip(_LOAD_MONTH, PLACE, strict=True)))).alias("place"))
+        index, blocks = moved_places(stored, places, last_month.select("id", "place.*"), tasks)
+        self.tables.write({"versions": others, "places": index}, run)
         self.tables.replace(run, {"versions": months, "places": blocks}, note=latest)
 
 

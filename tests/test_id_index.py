@@ -80,7 +80,7 @@ def test_index_agrees_with_the_table_after_many_loads(spark, workdir):
     assert rows_of(store.tables.read("places").select("id", "in_year", "in_month")) == rows_of(store.tables.read("usage").select("id", "vc_year", "vc_month"))
 
 
-@pytest.mark.parametrize("table", ["usage"])
+@pytest.mark.parametrize("table", ["usage", "versions"])
 def test_a_task_takes_few_rows_however_large_a_load_is(spark, workdir, monkeypatch, table):
     monkeypatch.setattr(session, "TASK_ROWS", 400, raising=False)
     raw = usages(spark, data_dir("sf0.001"))
