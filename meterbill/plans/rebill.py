@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from meterbill import schema as S
 from meterbill.functions import periods as P
+from meterbill.operators import aggregates as A
 from meterbill.operators import current as CU
 from meterbill.plans.billing import Policy, bill_groups, bill_usage, item_groups_by_month
 from meterbill.plans.runs import BILLED, publish_run
 from meterbill.plans.store import BillStore
+from meterbill.session import written
 
 
 def rebill_month(spark: SparkSession, store: BillStore, raw: DataFrame, year: int, month: int,
@@ -87,9 +89,10 @@ def backfill(spark: SparkSession, store: BillStore, raw: DataFrame, policy: Poli
     A restart resumes at the first month without a published bill. Months after it
     are billed again, so that every id of a month stays below every id of a later
     month, also when usage of an early month arrives last. Usage is reduced to item
-    groups once, for all months.  Returns the runs.
+    groups once, for all months, and stored by month, so that a month's bills read
+    only its own.  Returns the runs.
     """
-    groups = item_groups_by_month(CU.counted_usage(raw)).checkpoint(eager=True)
+    groups = written(item_groups_by_month(CU.counted_usage(raw)), "item-groups", A.PERIOD_KEYS)
     months = sorted((r.vc_year, r.vc_month) for r in groups.select("vc_year", "vc_month").distinct().collect())
     done = {(r.year, r.month) for r in store.runs().where(F.col("note") == BILLED).select("year", "month").distinct().collect()}
     first = next((i for i, month in enumerate(months) if month not in done), len(months))

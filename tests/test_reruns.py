@@ -1,5 +1,7 @@
 """Reruns, backfills, publishing and ids over the sample tables, checked against brute force."""
 
+import re
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,9 @@ from conftest import data_dir
 from helpers import rows_of, rows_of_duck
 from meterbill.jobs import billing, reports, stored
 from meterbill.jobs.sql import COUNTED_USAGE_CTE, LINE_COST
+from meterbill.jobs.usage import usages
+from meterbill.plans import rebill
+from meterbill.plans.store import BillStore
 from meterbill.sources.tables import read_named
 
 TABLES = ["usages", "bill_total", "bill_subtotal", "bill_item", "log_missing_prices"]
@@ -78,6 +83,20 @@ def test_backfill_ids_grow_month_by_month(spark, duck):
     assert rows_of(shaped) == expected
 
 
+def test_backfill_opens_only_the_groups_of_the_month(spark, workdir, monkeypatch):
+    plans, bill = [], rebill.bill_groups
+
+    def watched(groups, policy):
+        plans.append(groups._jdf.queryExecution().executedPlan().toString())
+        return bill(groups, policy)
+
+    monkeypatch.setattr(rebill, "bill_groups", watched)
+    two_months = usages(spark, data_dir(SCALE)).where("u_date >= '2024-03-01' AND u_date < '2024-05-01'")
+    rebill.backfill(spark, BillStore(spark, workdir), two_months)
+    assert len(plans) == 2
+    assert all(re.search(r"PartitionFilters: \[[^\]]*vc_year[^\]]*vc_month", plan) for plan in plans)
+
+
 def test_publish_run_reports_a_committed_run(spark):
     rows = {r.table_name: r for r in billing.bill_publish_run(spark, data_dir(SCALE)).collect()}
     assert set(rows) == set(TABLES) - {"usages"}
