@@ -1,9 +1,8 @@
-"""SentencePiece encoding and decoding as joins: a lattice of pieces per word part, and the path through it."""
+"""SentencePiece encoding and decoding: a lattice of pieces per word part, and the path through it."""
 
 from __future__ import annotations
 
-import hashlib
-from collections import Counter
+from array import array
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import filterfalse
@@ -16,19 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from meterbill.llm.shared import durable, in_slices
-from meterbill.llm.suffix_dedup import document_key
+from meterbill.llm.shared import SLAB_BYTES, PartCache, encode_parts, in_slices, slabs, split_parts, texts_as_bytes
 
 SPACE = "▁"  # stands for a space in pieces
 
 #: Score of a character without a piece, written as bytes: lower than any path of pieces.
 BYTES_SCORE = -1e9
 
-#: The most frequent parts of words, which every worker holds, and the most ids that such a part has. Longer
-#: words are found by their digests, whose 64 characters no shorter word has.
+#: The most frequent parts of words, which every worker gets, and the most bytes that such a part has.
 MOST_COMMON, COMMON_LENGTH = 300_000, 60
-#: Different parts that a task counts before it passes them on.
-MOST_COUNTED = 300_000
+#: Other parts after which a worker drops those not seen lately; this bounds its memory.
+MOST_OTHERS = 300_000
 
 
 def read_pieces(spark: SparkSession, model_path: str) -> DataFrame:
@@ -59,24 +56,24 @@ def _best_path(edges: Column, length: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), length), nothing, step, lambda best: F.element_at(best, -1)["ids"])
 
 
-def merge_pieces(length: int, scores: dict[tuple[int, int], float]) -> list[tuple[int, int]]:
+def merge_pieces(length: int, score: Callable[[int, int], float | None]) -> list[tuple[int, int]]:
     """Byte-pair merges on the lattice: join the two neighbours that make the best piece, until none is left.
 
-    ``scores`` has the pieces by where they start and end. Of equal scores, the first
-    place wins. Returns where the pieces of the result start and end.
+    ``score`` tells a piece's score by where it starts and ends, if there is one. Of equal
+    scores, the first place wins. Returns where the pieces of the result start and end.
     """
     end_of, start_of = list(range(1, length + 1)), list(range(-1, length))  # of the piece that starts, or ends, at a place
-    waiting = [(-scores[start, start + 2], start, start + 1, start + 2) for start in range(length - 1) if (start, start + 2) in scores]
+    waiting = [(-x, start, start + 1, start + 2) for start in range(length - 1) if (x := score(start, start + 2)) is not None]
     heapify(waiting)
     while waiting:
         _, start, middle, end = heappop(waiting)
         if end_of[start] != middle or end_of[middle] != end:
             continue  # one of the two has been joined to another since
         end_of[start], end_of[middle], start_of[end] = end, -1, start
-        if start and (score := scores.get((start_of[start], end))) is not None:
-            heappush(waiting, (-score, start_of[start], start, end))
-        if end < length and (score := scores.get((start, end_of[end]))) is not None:
-            heappush(waiting, (-score, start, end, end_of[end]))
+        if start and (x := score(start_of[start], end)) is not None:
+            heappush(waiting, (-x, start_of[start], start, end))
+        if end < length and (x := score(start, end_of[end])) is not None:
+            heappush(waiting, (-x, start, end, end_of[end]))
     return [(start, end) for start, end in enumerate(end_of) if end > 0]
 
 
@@ -91,7 +88,8 @@ def _merge_lattices(first_byte: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             for length, n in zip(lengths.to_pylist(), pa.compute.list_value_length(edges).to_pylist(), strict=True):
                 places = list(zip(starts[a : a + n], ends[a : a + n], strict=True))
                 id_of = dict(zip(places, ids[a : a + n], strict=True))
-                word = [id_of[place] for place in merge_pieces(length, dict(zip(places, scores[a : a + n], strict=True)))]
+                score_of = dict(zip(places, scores[a : a + n], strict=True))
+                word = [id_of[place] for place in merge_pieces(length, lambda start, end, score_of=score_of: score_of.get((start, end)))]
                 if min(word) < 0:
                     word = [x for i in word for x in ([i] if i >= 0 else [first_byte + byte for byte in chr(-i).encode()])]
                 found.append(word)
@@ -142,84 +140,95 @@ def encode_words(words: DataFrame, pieces: DataFrame, merges: bool = False) -> D
     return lattice.select("key", "times", _best_path(F.col("edges"), F.col("length")).alias("ids"))
 
 
-class PartCutter:
-    """Cuts text where no piece lies across, so that each part can be encoded alone.
+class PartEncoder:
+    """Cuts texts where no piece lies across, and encodes the parts, each alone.
 
-    Holds a table of which character may follow which within a piece; its sides are the
-    different characters in pieces of two or more.
+    Holds the vocabulary and a table of which character may follow which within a piece;
+    the table's sides are the different characters in pieces of two or more.
     """
 
-    def __init__(self, pieces: list[str]) -> None:
-        pairs = {x[i : i + 2] for x in pieces for i in range(len(x) - 1)}
+    def __init__(self, pieces: list[tuple[str, int, float]], first_byte: int, merges: bool) -> None:
+        self._ids, self._scores = {piece: i for piece, i, _ in pieces}, {piece: score for piece, _, score in pieces}
+        self._longest, self._first_byte, self._merges = max(map(len, self._ids)), first_byte, merges
+        pairs = {x[i : i + 2] for x in self._ids for i in range(len(x) - 1)}
         letters = {x: i for i, x in enumerate(sorted({x for pair in pairs for x in pair}), 1)}
         self._number = np.zeros(0x110000, dtype=np.uint16)
         self._number[[ord(x) for x in letters]] = list(letters.values())
         self._joined = np.zeros((len(letters) + 1, len(letters) + 1), dtype=bool)
         for first, second in pairs:
             self._joined[letters[first], letters[second]] = True
-
-    def cut(self, text: str | None) -> list[str]:
-        if not text:
-            return []
-        marked = SPACE + text.replace(" ", SPACE)
-        numbers = self._number[np.frombuffer(marked.encode("utf-32-le"), dtype=np.uint32)]
-        cuts = (np.flatnonzero(~self._joined[numbers[:-1], numbers[1:]]) + 1).tolist()
-        return [marked[a:b] for a, b in zip([0, *cuts], [*cuts, len(marked)], strict=True)]
-
-    def keys(self, text: str | None) -> list[str]:
-        """What the encoded parts of a text are found by."""
-        parts = self.cut(text)
-        if max(map(len, parts), default=0) > COMMON_LENGTH:
-            return [x if len(x) <= COMMON_LENGTH else hashlib.sha256(x.encode()).hexdigest() for x in parts]
-        return parts
-
-
-def _count_parts(cutter: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def counted(parts: Counter[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], ["word", "times"])
+        self._others = PartCache(self._encode_new, MOST_OTHERS)
+
+    def cut(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts as pieces spell them, in one run of bytes; where its parts start; the first part of each text, and their number."""
+        marked = [(SPACE + x.decode("utf-8", "replace").replace(" ", SPACE)) if x else "" for x in texts]
+        together = "".join(marked)
+        data = np.frombuffer(together.encode(), dtype=np.uint8)
+        numbers = self._number[np.frombuffer(together.encode("utf-32-le"), dtype=np.uint32)]
+        first = np.ones(len(numbers) + 1, dtype=bool)
+        first[1:-1] = ~self._joined[numbers[:-1], numbers[1:]]
+        bounds = np.cumsum([0, *map(len, marked)])
+        first[bounds] = True
+        cuts = np.flatnonzero(first)
+        return data, np.flatnonzero((data & 0xC0) != 0x80)[cuts[:-1]], np.searchsorted(cuts, bounds)
+
+    def _best_path(self, part: str) -> tuple[int, ...]:
+        """Viterbi: for each place in the part, the best score up to there and its ids."""
+        best: list[tuple[float, tuple[int, ...]]] = [(0.0, ())]
+        for end in range(1, len(part) + 1):
+            starts = range(max(0, end - self._longest), end)
+            pieces = [(start, self._scores[part[start:end]], (self._ids[part[start:end]],)) for start in starts if part[start:end] in self._ids]
+            if part[end - 1] not in self._ids:
+                pieces.append((end - 1, BYTES_SCORE, self._as_bytes(part[end - 1])))
+            best.append(max((best[start][0] + score, best[start][1] + ids) for start, score, ids in pieces))
+        return best[-1][1]
+
+    def _merged(self, part: str) -> list[int]:
+        score = self._scores.get
+        pieces = [part[start:end] for start, end in merge_pieces(len(part), lambda start, end: score(part[start:end]))]
+        ids = list(map(self._ids.get, pieces))
+        return [i for x, known in zip(pieces, ids, strict=True) for i in ((known,) if known is not None else self._as_bytes(x))] if None in ids else ids
+
+    def _as_bytes(self, character: str) -> tuple[int, ...]:
+        return tuple(self._first_byte + byte for byte in character.encode())
+
+    def _encode_new(self, parts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each part, by the path through its lattice that ``encode_words`` takes."""
+        path = self._merged if self._merges else self._best_path
+        return (array("i", path(x.decode())).tobytes() for x in parts)
+
+    def find(self, parts: list[bytes], common: dict[bytes, bytes]) -> list[bytes]:
+        """The ids of different parts: those of common ones are given."""
+        others = list(filterfalse(common.__contains__, parts))
+        found = dict(zip(others, self._others.find(others), strict=True))
+        return [common.get(x) or found[x] for x in parts]
+
+
+def _count_parts(encoder: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often parts occur. Those that a run of texts has only once aren't among the most frequent, so they are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: Counter[str] = Counter()
-        for batch in in_slices(batches):
-            for text in batch.column(0).to_pylist():
-                parts.update(cutter.value.cut(text))
-            if len(parts) > MOST_COUNTED:
-                yield counted(parts)
-                parts.clear()
-        yield counted(parts)
+        for batch in in_slices(batches, 10_000):
+            texts = texts_as_bytes(batch.column(0))
+            for first, last in slabs(texts, 4 * SLAB_BYTES):
+                data, starts, _ = encoder.value.cut(texts[first:last])
+                parts = split_parts(data, starts)
+                times = np.bincount(parts.indices.to_numpy(), minlength=len(parts.dictionary))
+                often = pa.array((times > 1) & (pa.compute.binary_length(parts.dictionary).to_numpy() <= COMMON_LENGTH))
+                yield pa.RecordBatch.from_arrays([parts.dictionary.filter(often).cast(pa.string()), pa.array(times).filter(often)], ["word", "times"])
 
     return run
 
 
-def _find_rare(cutter: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The parts of each document that aren't common."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_common = common.value.__contains__
-        for batch in in_slices(batches):
-            rare = [list(set(filterfalse(is_common, cutter.value.keys(text)))) for text in batch.column(2).to_pylist()]
-            rows = pa.array(np.repeat(np.arange(len(rare)), list(map(len, rare))))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array([x for keys in rare for x in keys], pa.string())], ["doc", "tag", "key"])
-
-    return run
-
-
-def _join_parts(cutter: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The ids of each text, from those of common parts and of the document's own rare ones."""
-
+def _encode_texts(encoder: Broadcast, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            texts = []
-            for text, rare in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                keys = cutter.value.keys(text)
-                ids = map(common.value.get, keys)
-                if rare:
-                    own = {x["key"]: np.array(x["ids"], dtype=np.int32).tobytes() for x in rare}
-                    ids = [x or own[key] for x, key in zip(ids, keys, strict=True)]
-                texts.append(b"".join(ids))
-            bounds = np.cumsum([0, *map(len, texts)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(texts), dtype=np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "ids"])
+            texts = texts_as_bytes(batch.column(1))
+            for first, last in slabs(texts, 4 * SLAB_BYTES):
+                data, starts, bounds = encoder.value.cut(texts[first:last])
+                ids, places = encode_parts(data, starts, lambda parts: encoder.value.find(parts, common.value))
+                found = pa.ListArray.from_arrays(pa.array(places[bounds].astype(np.int32)), pa.array(ids.view(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), found], ["id", "ids"])
 
     return run
 
@@ -230,28 +239,26 @@ def encode_documents(docs: DataFrame, pieces: DataFrame, merges: bool, id_column
     ``merges`` is what ``joins_by_merges`` says of the model. The model must not change
     text but for a space put in front.
 
-    1. Texts are cut where no piece lies across, and each distinct part is encoded once.
-    2. The most frequent parts go to every worker.
-    3. The other parts are joined to the documents that have them, and these to the texts.
+    1. Texts are cut where no piece lies across, and the parts are counted.
+    2. The most frequent parts are encoded once, and go to every worker with the vocabulary.
+    3. The other parts are encoded where they stand, so that no text has to be shuffled.
 
     Null and empty texts have no ids, and an empty table gives an empty one. Repeated
-    rows are all returned. Other columns are ignored. A task holds one text and its
-    ids at a time, and the lattice of the longest part.
+    rows are all returned. Other columns are ignored. A task holds some MB of texts, or
+    one text, and their ids at a time, and the lattice of the longest part.
     """
     context = docs.sparkSession.sparkContext
-    vocabulary = [x.piece for x in pieces.where("piece is not null").select("piece").collect()]
-    cutter = context.broadcast(PartCutter(vocabulary))
-    parts = docs.select(text_column).mapInArrow(_count_parts(cutter), "word string, times long")
-    encoded = durable(encode_words(parts, pieces, merges), "encoded-words")
-
-    often = encoded.where(F.size("ids") <= COMMON_LENGTH).orderBy(F.desc("times"), "key").limit(MOST_COMMON).select("key", "ids").toArrow()
-    common = context.broadcast({key: np.array(ids, dtype=np.int32).tobytes() for key, ids in zip(*(x.to_pylist() for x in often.columns), strict=True)})
-
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *document_key(id_column, text_column))
-    rare = texts.select("doc", "tag", "text").mapInArrow(_find_rare(cutter, common), "doc long, tag long, key string")
-    rare = rare.join(encoded.select("key", "ids"), "key").groupBy("doc", "tag").agg(F.collect_list(F.struct("key", "ids")).alias("rare"))
-    rows = texts.join(rare, ["doc", "tag"], "left").select("id", "text", "rare")
-    return rows.mapInArrow(_join_parts(cutter, common), f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_column)
+    vocabulary = pieces.select("piece", "id", "score", "content").collect()
+    first_byte = next(x.id for x in vocabulary if x.piece is None and x.content == b"\0")
+    encoder = context.broadcast(PartEncoder([(x.piece, x.id, x.score) for x in vocabulary if x.piece is not None], first_byte, merges))
+    parts = docs.select(text_column).mapInArrow(_count_parts(encoder), "word string, times long")
+    often = parts.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(MOST_COMMON)
+    encoded = encode_words(often, pieces, merges).select("key", "ids").toArrow()
+    common = context.broadcast({key.encode(): np.array(ids, dtype="<i4").tobytes() for key, ids in zip(*(x.to_pylist() for x in encoded.columns), strict=True)})
+
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(_encode_texts(encoder, common), f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 
 def decode_documents(encoded: DataFrame, pieces: DataFrame, id_column: str = "doc_id") -> DataFrame:

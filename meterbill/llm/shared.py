@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -81,11 +82,11 @@ class RollingHash:
         return mix((self._sums[length : length + n] - self._sums[:n]) * self._back[:n])
 
 
-def slabs(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Cut a list of texts into runs (first, after last) of about SLAB_BYTES."""
+def slabs(texts: list[bytes], most: int = SLAB_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut a list of texts into runs (first, after last) of about ``most`` bytes."""
     first = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > SLAB_BYTES:
+        if size and size + len(text) > most:
             yield first, i
             first, size = i, 0
         size += len(text)
@@ -127,6 +128,48 @@ def shingle_sets(texts: list[bytes], words: int, fold_case: bool) -> Iterator[np
                 yield hashes[:0]
 
 
+def split_parts(data: np.ndarray, starts: np.ndarray) -> pa.DictionaryArray:
+    """Bytes cut at ``starts``, with each different part once in the dictionary."""
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+
+
+def encode_parts(data: np.ndarray, starts: np.ndarray, encode: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit ids of bytes cut at ``starts``, and where each part's ids start; the last number is where all end.
+
+    Most parts of a text repeat, so ``encode`` gets each different one once.
+    """
+    parts = split_parts(data, starts)
+    found = encode(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    index = parts.indices.to_numpy()
+    bounds = np.zeros(len(index) + 1, dtype=np.int64)
+    np.cumsum(sizes[index], out=bounds[1:])
+    places = np.repeat((np.cumsum(sizes) - sizes)[index] - bounds[:-1], sizes[index])
+    places += np.arange(len(places))
+    return np.frombuffer(b"".join(found), dtype="<u4")[places], bounds
+
+
+class PartCache:
+    """The ids of parts that a worker saw lately; ``encode`` gives those of new ones. Holds about twice ``most`` parts."""
+
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], most: int) -> None:
+        self._encode, self._most = encode, most
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    def find(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of different parts."""
+        if len(self._recent) > self._most:
+            self._recent, self._older = {}, self._recent
+        recent, older = self._recent, self._older
+        absent = list(filterfalse(recent.__contains__, parts))
+        new = list(filterfalse(older.__contains__, absent))
+        recent.update((x, older[x]) for x in absent if x in older)
+        recent.update(zip(new, self._encode(new), strict=True))
+        return list(map(recent.__getitem__, parts))
+
+
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it; works in every task, for shared or object storage."""
     return fs.FileSystem.from_uri(uri)

@@ -179,6 +179,20 @@ def test_rare_and_very_long_words_are_encoded_whole(spark, monkeypatch):
     assert sorted((r.doc_id, r.ids) for r in encoded.collect()) == sorted((i % 33, library.encode(x)) for i, x in enumerate(texts))
 
 
+def test_texts_are_encoded_without_a_shuffle(docs):
+    encoded = piece_lattice.encode_documents(docs, piece_lattice.read_pieces(docs.sparkSession, PIECES), merges=True)
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_best_paths_are_the_same_in_joins_and_in_workers(spark, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "MOST_COMMON", 1)
+    pieces = piece_lattice.read_pieces(spark, PIECES)
+    words = ["abc", "internationalization", "漢x漢", "aaaaaaa"]
+    joined = piece_lattice.encode_words(spark.createDataFrame([("▁" + x, 1) for x in words], "word string, times long"), pieces, merges=False)
+    texts = piece_lattice.encode_documents(spark.createDataFrame([(x, x) for x in words], "doc_id string, text string"), pieces, merges=False)
+    assert {r.doc_id: r.ids for r in texts.collect()} == {r.key[1:]: r.ids for r in joined.collect()}
+
+
 @pytest.mark.parametrize("rows", ["true", "false"])
 def test_pipeline_stages(docs, rows):
     kept = docs.where(rows).withColumn("text", F.concat("text", F.lit(".")))
