@@ -10,7 +10,7 @@ import pytest
 from pyarrow import fs
 from tokenizers import Tokenizer
 
-from meterbill.llm import chat_format, fingerprints, minhash_dedup, packing, quality_rules, suffix_dedup, token_files, warc_bundles
+from meterbill.llm import chat_format, fingerprints, minhash_dedup, packing, quality_rules, suffix_dedup, token_files, tokens, warc_bundles
 from meterbill.llm.shared import shingle_sets
 from meterbill.llm.suffix_array import suffix_array
 from meterbill.llm.tokens import WordTokenizer
@@ -157,5 +157,16 @@ def test_word_cache_equals_encoding_whole_texts():
     assert list(WordTokenizer(VOCABULARY).encode([x.encode() for x in texts])) == expected
 
 
+def test_words_that_differ_in_case_or_marks_reach_the_tokenizer_once(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_WORDS", 5)
+    tokenizer, asked = WordTokenizer(VOCABULARY), []
+    together, apart = tokenizer._together, tokenizer._apart
+    monkeypatch.setattr(tokenizer, "_together", lambda words: asked.extend(words) or together(words))
+    monkeypatch.setattr(tokenizer, "_apart", lambda words: asked.extend(words) or apart(words))
+    for text in ["Été; été, ÉTÉ", "one Two three,", "Été four five six", "ÉTÉ; seven"]:
+        assert list(tokenizer.encode([text.encode()])) == apart([text])
+    assert sorted(asked) == sorted(["été", ";", ",", "one", "two", "three", "four", "five", "six", "seven"])
+
+
 def test_payload_digest_is_base32():
     assert warc_bundles.base32_sha1(b"") == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
