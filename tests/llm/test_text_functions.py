@@ -157,6 +157,15 @@ def test_word_cache_equals_encoding_whole_texts():
     assert list(WordTokenizer(VOCABULARY).encode([x.encode() for x in texts])) == expected
 
 
+def test_mixed_words_equal_encoding_whole_texts():
+    rng = random.Random(3)
+    # Made up: characters that change at word ends, in lower case or when composed, and control tokens as text.
+    characters = [*"aAbTs'!.,<|>(- \n19éÉß×÷ÿÀẞΣςİ漢🙂", "\u0301", "\u0338", "\xa0", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choices(characters, k=rng.randint(0, 40))) for _ in range(5000)]
+    whole = Tokenizer.from_file(VOCABULARY).encode_batch(texts, add_special_tokens=False)
+    assert list(WordTokenizer(VOCABULARY).encode([x.encode() for x in texts])) == [np.array(x.ids, dtype="<u4").tobytes() for x in whole]
+
+
 def test_words_that_differ_in_case_or_marks_reach_the_tokenizer_once(monkeypatch):
     monkeypatch.setattr(tokens, "MOST_WORDS", 5)
     tokenizer, asked = WordTokenizer(VOCABULARY), []
@@ -165,7 +174,8 @@ def test_words_that_differ_in_case_or_marks_reach_the_tokenizer_once(monkeypatch
     monkeypatch.setattr(tokenizer, "_apart", lambda words: asked.extend(words) or apart(words))
     for text in ["Été; été, ÉTÉ", "one Two three,", "Été four five six", "ÉTÉ; seven"]:
         assert list(tokenizer.encode([text.encode()])) == apart([text])
-    assert sorted(asked) == sorted(["été", ";", ",", "one", "two", "three", "four", "five", "six", "seven"])
+    # Marks are known from the text that the tokenizer tries itself on.
+    assert sorted(asked) == sorted(["été", "one", "two", "three", "four", "five", "six", "seven"])
 
 
 def test_payload_digest_is_base32():
